@@ -51,3 +51,36 @@ def record_metrics(layout: Layout, dataset: str, metrics: DataFrame) -> DataFram
 def publish(layout: Layout, name: str, df: DataFrame, comment: str | None = None) -> DataFrame:
     """Write ``df`` as the new complete version of table ``name`` and return the stored rows."""
     return tables.materialize(df, layout.table(name), comment=comment)
+
+
+class Generations:
+    """Tables of a pipeline kept in generations, so a full refresh can rebuild beside the old ones.
+
+    ``_CURRENT`` names the generation readers use. Incremental runs update
+    the current generation in place; a full refresh builds a new generation
+    from scratch and switches ``_CURRENT`` only once it has succeeded, so a
+    failed rebuild leaves the previous tables readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _pointer(self) -> str:
+        return f"{self.root}/_CURRENT"
+
+    def current(self) -> Layout:
+        name = storage.read_text(self.spark, self._pointer())
+        if not name:
+            name = "g00000001"
+            storage.write_text(self.spark, self._pointer(), name)
+        return Layout(f"{self.root}/{name.strip()}")
+
+    def start_new(self) -> tuple[str, Layout]:
+        names = [n for n in storage.list_names(self.spark, self.root, dirs_only=True) if n.startswith("g") and n[1:].isdigit()]
+        nxt = int(max(names)[1:]) + 1 if names else 1
+        name = f"g{nxt:08d}"
+        return name, Layout(f"{self.root}/{name}")
+
+    def switch_to(self, name: str) -> None:
+        storage.write_text(self.spark, self._pointer(), name)
