@@ -13,12 +13,15 @@ cleaned table (checked stream), cleaned table → summary (materialized view).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.casts import to_int
 from ..operators import quality as q
-from ..sources import files, tables
+from ..sources import files, storage, tables
 from ..streaming.checked import cumulative_metrics, run_checked_stream
 from .common import Generations, Layout, publish, read_input, record_metrics
 
@@ -93,14 +96,33 @@ def type_totals(raw: DataFrame) -> DataFrame:
 # ---- incremental update of the stored tables -----------------------------------------------------
 
 
-def ingest_raw(spark: SparkSession, files_dir: str, layout: Layout, *, comment: str = RAW_COMMENT) -> str:
-    """Append new JSON files to the raw table; the schema is inferred once and kept."""
-    raw = files.read_files(spark, files_dir, files.JSON, schema_file=layout.file("schemas/clickstream_raw.json"))
+SCHEMA_FILE = "schemas/clickstream_raw.json"
+
+
+def ingest_raw_stream(raw_stream: DataFrame, layout: Layout, *, comment: str = RAW_COMMENT) -> str:
+    """Append new raw rows to the raw table; returns its path."""
     path = layout.table("clickstream_raw")
-    tables.append_stream(raw, path, layout.checkpoint("clickstream_raw"), comment=comment)
+    tables.append_stream(raw_stream, path, layout.checkpoint("clickstream_raw"), comment=comment)
     return path
 
 
+def ingest_raw(spark: SparkSession, files_dir: str, layout: Layout, *, comment: str = RAW_COMMENT, max_files_per_trigger: int | None = None) -> str:
+    """Append new JSON files to the raw table; the schema is inferred once and kept."""
+    raw = files.read_files(
+        spark, files_dir, files.JSON, schema_file=layout.file(SCHEMA_FILE), max_files_per_trigger=max_files_per_trigger
+    )
+    return ingest_raw_stream(raw, layout, comment=comment)
+
+
+def stored_raw_schema(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The raw table's kept schema as rows of (column_name, data_type)."""
+    text = storage.read_text(spark, layout.file(SCHEMA_FILE))
+    if not text:
+        raise FileNotFoundError("the raw clickstream table has no stored schema yet")
+    schema = T.StructType.fromJson(json.loads(text))
+    return spark.createDataFrame(files.schema_fields(schema), "column_name string, data_type string")
+
+
 def refresh_prepared(spark: SparkSession, raw_stream: DataFrame, layout: Layout) -> str:
     """Clean new raw rows into the prepared table under the two rules."""
     path = layout.table("clickstream_prepared")

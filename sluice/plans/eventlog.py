@@ -19,7 +19,6 @@ from ..functions.json import EXPECTATION_ENTRY, json_array, json_double, json_te
 from ..functions.casts import to_bigint
 from ..operators import quality as q
 from ..sources import tables
-from ..streaming.checked import run_foreach_batch
 from .common import Layout, read_input
 
 CREATE_UPDATE = "create_update"
@@ -290,14 +289,14 @@ def append_metrics(log_table: str, metrics: DataFrame, *, pipeline_id: str, upda
     batch = events.join(log.select("id"), "id", "left_anti").persist()
     try:
         if batch.limit(1).count():
-            tables.write_batch(batch, log_table, _next_batch(spark, log_table))
+            tables.write_batch(batch, log_table, next_batch(spark, log_table))
     finally:
         batch.unpersist()
     return tables.read_snapshot(spark, log_table)
 
 
-def _next_batch(spark: SparkSession, path: str) -> int:
-    ids = tables._batch_ids(spark, path)
+def next_batch(spark: SparkSession, path: str) -> int:
+    ids = tables.batch_ids(spark, path)
     return ids[-1] + 1 if ids else 0
 
 
@@ -562,3 +561,15 @@ SELECT pipeline_id, update_id, started_at FROM (
   FROM event_log WHERE event_type = 'create_update')
 WHERE rn = 1
 """
+
+
+def _listings_metrics_sql() -> str:
+    from .listings import RULE_METRICS_SQL
+
+    return RULE_METRICS_SQL
+
+
+APPEND_METRICS_SQL = f"""
+SELECT 'listings' AS dataset, name AS expectation, passed_records AS passing_records, failed_records AS failing_records
+FROM ({_listings_metrics_sql()}) WHERE tag IN ('validity', 'maintained')
+"""

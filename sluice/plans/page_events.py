@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as q
+from ..streaming.checked import cumulative_metrics, run_checked_stream
 from .common import Layout, publish, read_input, record_metrics
 
 DATASET = "page_events"
@@ -105,6 +106,24 @@ def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(layout, "page_events_daily_totals", totals, "Daily views per page over rule-passing page events.")
 
 
+def stream_rule_metrics(spark: SparkSession, events_stream: DataFrame, rules, layout: Layout) -> DataFrame:
+    """Pass a stream of page events into a stored table under warn rules; cumulative counts per rule.
+
+    One count record is kept per micro-batch and rule, keyed by batch id, so
+    the totals survive stops and restarts without loss or double counting.
+    """
+    warn = [q.Rule(r.name, r.constraint, q.WARN, r.tag) for r in rules]
+    run_checked_stream(
+        events_stream,
+        warn,
+        table=layout.table("page_events_checked"),
+        checkpoint=layout.checkpoint("page_events_checked"),
+        dataset=DATASET,
+        metrics_table=layout.metrics("page_events_stream"),
+    )
+    return cumulative_metrics(spark, layout.metrics("page_events_stream")).select("dataset", "name", "passed_records", "failed_records")
+
+
 _PASS = {
     "valid_timestamp": "coalesce(timestamp > TIMESTAMP '2012-01-01', false)",
     "valid_current_page": "coalesce(current_page_id IS NOT NULL AND current_page_title IS NOT NULL, false)",

@@ -50,7 +50,8 @@ def table_comment(spark: SparkSession, path: str) -> str | None:
     return meta.get("comment") if meta else None
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Committed micro-batch ids of a ``batches`` table, ascending."""
     ids = []
     for name in storage.list_names(spark, path, dirs_only=True):
         if name.startswith("batch=") and storage.exists(spark, f"{path}/{name}/_SUCCESS"):
@@ -77,7 +78,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
     if kind == BATCHES:
-        ids = _batch_ids(spark, path)
+        ids = batch_ids(spark, path)
         if not ids:
             return spark.createDataFrame([], schema)
         paths = [f"{path}/batch={i}" for i in ids]
@@ -90,15 +91,18 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"unknown table kind {kind!r} at {path}")
 
 
-def read_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """New rows of an append table as a stream, through the writer's commit log."""
     meta = read_meta(spark, path)
     if meta is None or meta["kind"] != APPEND:
         raise ValueError(f"{path} is not an append table")
-    return spark.readStream.schema(T.StructType.fromJson(meta["schema"])).parquet(path)
+    reader = spark.readStream.schema(T.StructType.fromJson(meta["schema"]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, *, comment: str | None = None, max_files_per_trigger: int | None = None) -> None:
+def append_stream(df: DataFrame, path: str, checkpoint: str, *, comment: str | None = None) -> None:
     """Append a streaming DataFrame to an append table and wait until all available input is in.
 
     Runs with ``availableNow``: everything present is processed, possibly in
