@@ -21,14 +21,16 @@ def work_root(spark: SparkSession) -> str:
     without that setting gets a fresh temporary folder, as tests do.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="sluice-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def source_root(spark: SparkSession, source_dir: str, *, fresh: bool = False) -> str:
