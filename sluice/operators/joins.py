@@ -1,0 +1,20 @@
+"""Joins against a side that is usually small.
+
+Broadcasting spares the large side a shuffle, but only a side whose size is
+known may be broadcast. The small side is counted first (up to one row past
+the limit); within the limit it is broadcast, beyond it Spark shuffles both
+sides as usual, with adaptive execution free to split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a side is broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", *, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return big.join(F.broadcast(small) if fits else small, on, how)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.json import EXPECTATION_ENTRY, json_array, json_double, json_text
 from ..functions.casts import to_bigint
 from ..operators import quality as q
+from ..operators.joins import join_small
 from ..sources import tables
 from .common import Layout, read_input
 
@@ -66,7 +67,7 @@ def in_latest_update(log: DataFrame, event_type: str) -> DataFrame:
 def by_pipeline(log: DataFrame, pipeline_ids: DataFrame) -> DataFrame:
     """Every event of the pipelines listed in ``pipeline_ids`` (one column ``pipeline_id``)."""
     ids = pipeline_ids.select(F.col("pipeline_id").alias("__pid")).distinct()
-    return log.join(ids, F.col("origin.pipeline_id") == F.col("__pid"), "left_semi")
+    return join_small(log, ids, F.col("origin.pipeline_id") == F.col("__pid"), "left_semi")
 
 
 def by_pipeline_name(log: DataFrame, pipeline_name: str) -> DataFrame:
