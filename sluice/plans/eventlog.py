@@ -183,6 +183,18 @@ def quality_by_update(log: DataFrame) -> DataFrame:
     return sums.select("update_id", "pipeline_id", "dataset", "expectation", "passing_records", "failing_records")
 
 
+def expectation_failure_rates(log: DataFrame) -> DataFrame:
+    """Per dataset and expectation over every update: updates reporting it, record sums and failure rate."""
+    entries = expectation_entries(_of_type(log, FLOW_PROGRESS))
+    sums = entries.groupBy("dataset", "expectation").agg(
+        F.countDistinct("update_id").alias("updates"),
+        F.sum("passed_records").alias("passing_records"),
+        F.sum("failed_records").alias("failing_records"),
+    )
+    total = F.col("passing_records") + F.col("failing_records")
+    return sums.withColumn("failure_rate", F.when(total > 0, F.col("failing_records") / total))
+
+
 def event_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(
         F.col("origin.pipeline_id").alias("pipeline_id"), F.col("origin.update_id").alias("update_id"), "event_type"
@@ -404,6 +416,10 @@ def log_latest_update_per_workflow(spark: SparkSession, source_dir: str) -> Data
     return latest_update_per_pipeline(read_log(spark, source_dir))
 
 
+def log_expectation_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return expectation_failure_rates(read_log(spark, source_dir))
+
+
 def log_expectation_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     entries = expectation_entries(_of_type(read_log(spark, source_dir), FLOW_PROGRESS))
     return entries.select("id", "timestamp", "update_id", "dataset", "expectation", "passed_records", "failed_records")
@@ -574,3 +590,12 @@ APPEND_METRICS_SQL = f"""
 SELECT 'listings' AS dataset, name AS expectation, passed_records AS passing_records, failed_records AS failing_records
 FROM ({_listings_metrics_sql()}) WHERE tag IN ('validity', 'maintained')
 """
+
+EXPECTATION_FAILURE_RATE_SQL = f"""
+SELECT dataset, expectation, count(DISTINCT update_id) AS updates,
+       CAST(sum(passed_records) AS BIGINT) AS passing_records, CAST(sum(failed_records) AS BIGINT) AS failing_records,
+       CASE WHEN sum(passed_records) + sum(failed_records) > 0
+            THEN CAST(sum(failed_records) AS DOUBLE) / (sum(passed_records) + sum(failed_records)) END AS failure_rate
+FROM ({EXPECTATION_ENTRIES_SQL})
+GROUP BY dataset, expectation
+"""

@@ -124,6 +124,28 @@ def stream_rule_metrics(spark: SparkSession, events_stream: DataFrame, rules, la
     return cumulative_metrics(spark, layout.metrics("page_events_stream")).select("dataset", "name", "passed_records", "failed_records")
 
 
+def rule_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passed and failed page events per calendar day and page rule, to watch quality over time.
+
+    One aggregate by day counts every rule at once; rows without a timestamp
+    form the day NULL.
+    """
+    rules = page_rules(spark, source_dir)
+    flagged = q.with_rule_flags(_events(spark, source_dir), rules)
+    per_day = flagged.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col("__ok_" + r.name)).alias(f"__p{i}") for i, r in enumerate(rules)]
+    )
+    entries = [
+        F.struct(
+            F.lit(r.name).alias("name"),
+            F.col(f"__p{i}").alias("passed_records"),
+            (F.col("__rows") - F.col(f"__p{i}")).alias("failed_records"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    return per_day.select("day", F.inline(F.array(*entries)))
+
+
 _PASS = {
     "valid_timestamp": "coalesce(timestamp > TIMESTAMP '2012-01-01', false)",
     "valid_current_page": "coalesce(current_page_id IS NOT NULL AND current_page_title IS NOT NULL, false)",
@@ -160,3 +182,9 @@ SELECT CAST(timestamp AS DATE) AS day, current_page_id, current_page_title,
 FROM ({PASS_ALL_SQL})
 GROUP BY 1, 2, 3
 """
+
+RULE_TREND_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST(timestamp AS DATE) AS day, '{n}' AS name, count(*) FILTER (WHERE {c}) AS passed_records, "
+    f"count(*) FILTER (WHERE NOT {c}) AS failed_records FROM page_events GROUP BY 1"
+    for n, c in _PASS.items()
+)

@@ -24,6 +24,8 @@ from . import storage
 
 JSON = "json"
 CSV = "csv"
+# Files per micro-batch unless a caller says otherwise: bounds what one batch caches and writes.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 class NoSchemaError(ValueError):
@@ -85,8 +87,7 @@ def read_files(
     elif schema is None:
         schema = infer_schema(spark, path, fmt)
     reader = spark.readStream.options(**_reader_options(fmt)).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.format(fmt).load(path)
 
 

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from . import storage
 
+# Files per micro-batch when a stream reads an append table, unless the caller says otherwise.
+MAX_FILES_PER_TRIGGER = 1000
+
 APPEND = "append"
 BATCHES = "batches"
 VERSIONS = "versions"
@@ -97,8 +100,7 @@ def read_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int |
     if meta is None or meta["kind"] != APPEND:
         raise ValueError(f"{path} is not an append table")
     reader = spark.readStream.schema(T.StructType.fromJson(meta["schema"]))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.parquet(path)
 
 

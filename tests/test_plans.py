@@ -39,7 +39,9 @@ def test_completeness_counts_without_pairing_rows(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_scd_windows_are_partitioned_by_key(spark, sf001):
+def test_scd2_window_runs_per_range_part_and_key(spark, sf001):
     plan = _plan(users.users_scd2_as_of(spark, sf001))
     assert "Window [lead" in plan
-    assert "hashpartitioning(userId" in plan
+    # A key's history is spread over range parts; the window never clusters by key alone.
+    assert "hashpartitioning(__part" in plan
+    assert "BroadcastHashJoin" in plan
