@@ -1,6 +1,6 @@
 """Casts that turn unreadable text into NULL instead of failing the job.
 
-Rules judge bad values (a NULL count fails ``count > 0``); an ANSI cast
+Rules decide on bad values (a NULL count fails ``count > 0``); an ANSI cast
 error would stop the job before any rule could see the row.
 """
 

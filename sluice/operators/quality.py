@@ -2,7 +2,7 @@
 
 A rule has a unique name, a boolean condition and an action. A row passes a
 rule only when the condition is TRUE: NULL counts as a failure, so that
-passed + failed always equals the number of input rows. Every rule is judged
+passed + failed always equals the number of input rows. Every rule is evaluated
 on every input row, whatever the other rules decide.
 
 All counting happens in one aggregate over the input, which Spark computes

@@ -72,7 +72,7 @@ def expect_all_fail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expect_mixed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Warn on old timestamps and drop rows with bad counts, both judged on every input row."""
+    """Warn on old timestamps and drop rows with bad counts, both evaluated on every input row."""
     rules = [VALID_TIMESTAMP, q.Rule(VALID_COUNT.name, VALID_COUNT.constraint, q.DROP)]
     return _check(spark, source_dir, rules, "page_events_expect_mixed")
 

@@ -52,7 +52,7 @@ def lenient_sql(spark: SparkSession):
     """Build rule expressions with ANSI mode off.
 
     A rule such as ``to_date(updateTime, 'M/d/yyyy h:m:s a') > '2010-01-01'``
-    must judge a row it cannot parse as failing, not abort the job. Casts and
+    must count a row it cannot parse as failing, not abort the job. Casts and
     parsers are fixed to their lenient form when the plan is analysed, so only
     the DataFrame built inside this block is affected.
     """

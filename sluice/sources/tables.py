@@ -146,3 +146,15 @@ def materialize(df: DataFrame, path: str, *, comment: str | None = None) -> Data
         raise
     write_meta(spark, path, VERSIONS, df.schema, comment)
     return read_snapshot(spark, path)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder name of the newest finished version of a materialized view, if any."""
+    done = _versions(spark, path, finished=True)
+    return done[-1] if done else None
+
+
+def read_batches(spark: SparkSession, path: str, ids) -> DataFrame:
+    """Rows of the given micro-batches of a ``batches`` table."""
+    schema = table_schema(spark, path)
+    return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])

@@ -115,15 +115,15 @@ def run_checked_stream(
             + [T.StructField("failed_rules", T.ArrayType(T.StringType())), T.StructField("is_quarantined", T.BooleanType())]
         )
         tables.declare_batches(spark, quarantine_table, q_schema)
-        judged = [q.Rule(r.name, r.constraint, q.WARN, r.tag) for r in rules]
+        evaluated = [q.Rule(r.name, r.constraint, q.WARN, r.tag) for r in rules]
     else:
-        judged = rules
+        evaluated = rules
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        flagged, rows = check_batch(batch_df, judged, dataset, batch_id)
+        flagged, rows = check_batch(batch_df, evaluated, dataset, batch_id)
         try:
             if quarantine_table:
-                marked = flagged.withColumn("failed_rules", q.failed_rules_column(judged)).withColumn(
+                marked = flagged.withColumn("failed_rules", q.failed_rules_column(evaluated)).withColumn(
                     "is_quarantined", F.size("failed_rules") > 0
                 )
                 tables.write_batch(marked.filter(~F.col("is_quarantined")).select(*data_cols), table, batch_id)
@@ -134,7 +134,7 @@ def run_checked_stream(
                 )
             else:
                 keep = F.lit(True)
-                for r in judged:
+                for r in evaluated:
                     if r.action == q.DROP:
                         keep = keep & F.col("__ok_" + r.name)
                 tables.write_batch(flagged.filter(keep).select(*data_cols), table, batch_id)

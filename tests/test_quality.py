@@ -13,6 +13,7 @@ PAGE_SCHEMA = "timestamp timestamp, current_page_id bigint, current_page_title s
 
 
 def _pages(spark):
+    # Page events made up for the test.
     rows = [
         (dt.datetime(2015, 1, 1), 1, "A", 5),
         (dt.datetime(2015, 1, 1), 1, "A", 5),  # exact repeat counts twice
@@ -51,7 +52,7 @@ def test_warn_keeps_rows_and_drop_removes_them(spark):
     assert _metrics(dropped.metrics)["valid_current_page"] == (4, 2)
 
 
-def test_mixed_actions_judge_every_row(spark):
+def test_mixed_actions_evaluate_every_row(spark):
     rules = [RULES[0], q.Rule("valid_count", "count > 0", q.DROP)]
     checked = q.expect(_pages(spark), rules, "page_events")
     m = _metrics(checked.metrics)

@@ -1,4 +1,4 @@
-"""Every job over a source folder matches its reference SQL, run by DuckDB over the same tables."""
+"""Every job over a source folder matches the SQL statement of its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, con, job, sql):
+def test_matches_expected_result_sql(spark, sf001, con, job, sql):
     got = compare.spark_rows(job(spark, sf001))
     want = compare.duck_rows(con, sql)
     assert got == want, compare.diff(got, want)

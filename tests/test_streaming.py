@@ -138,3 +138,29 @@ def test_streamed_targets_equal_the_one_shot_tables(spark, tmp_dir):
     assert scd1 == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
     scd2 = sorted(map(tuple, users.target(spark, layout, 2).collect()), key=repr)
     assert len(scd2) == 7 and (123, "Isabel", "Chihuahua", 5, 6) in scd2
+
+
+@pytest.mark.parametrize("compact_every", [1, 3, 100])
+def test_compaction_never_changes_the_targets(spark, tmp_dir, compact_every):
+    from sluice.streaming import cdc as stream_cdc
+
+    src = os.path.join(tmp_dir, "feed")
+    os.makedirs(src)
+    for i, text in enumerate(FEED_FILES + FEED_FILES[1:2]):  # the second file is delivered twice
+        with open(os.path.join(src, f"batch_{i}.csv"), "w") as fh:
+            fh.write(text)
+    layout = Layout(os.path.join(tmp_dir, "out"))
+    raw = users.ingest_feed(spark, src, layout, max_files_per_trigger=1)
+    for t, spec in ((1, users.USERS_FEED), (2, users.USERS_FEED_NO_TRUNCATES)):
+        stream_cdc.apply_changes_stream(
+            tables.read_stream(spark, raw, max_files_per_trigger=1),
+            spec,
+            state_path=layout.table(f"t{t}"),
+            checkpoint=layout.checkpoint(f"t{t}"),
+            stored_as_scd_type=t,
+            compact_every=compact_every,
+        )
+    scd1 = sorted(map(tuple, stream_cdc.read_target(spark, layout.table("t1"), users.USERS_FEED, 1).collect()))
+    assert scd1 == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+    scd2 = stream_cdc.read_target(spark, layout.table("t2"), users.USERS_FEED_NO_TRUNCATES, 2)
+    assert scd2.count() == 7
