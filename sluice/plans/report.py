@@ -33,7 +33,9 @@ def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected keys absent from the report, with how often each is expected."""
     expected = _counts(read_input(spark, source_dir, "validation_copy"), "key", "copies")
-    reported = read_input(spark, source_dir, "report_rows").select("key")
+    # Distinct first: the partial aggregate shrinks a key repeated in many report rows before the
+    # shuffle, which matters because skew handling cannot split the right side of an anti join.
+    reported = read_input(spark, source_dir, "report_rows").select("key").distinct()
     return expected.join(reported, "key", "left_anti")
 
 
