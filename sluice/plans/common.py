@@ -56,31 +56,35 @@ def publish(layout: Layout, name: str, df: DataFrame, comment: str | None = None
 class Generations:
     """Tables of a pipeline kept in generations, so a full refresh can rebuild beside the old ones.
 
-    ``_CURRENT`` names the generation readers use. Incremental runs update
-    the current generation in place; a full refresh builds a new generation
-    from scratch and switches ``_CURRENT`` only once it has succeeded, so a
-    failed rebuild leaves the previous tables readable.
+    Readers use the newest generation holding a ``_COMMITTED`` marker.
+    Incremental runs update that generation in place; a full refresh builds a
+    new generation from scratch and marks it committed only once it has
+    succeeded, so a failed rebuild leaves the previous tables readable.
     """
 
+    MARKER = "_COMMITTED"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_CURRENT"
+    def _names(self) -> list[str]:
+        return [n for n in storage.list_names(self.spark, self.root, dirs_only=True) if n.startswith("g") and n[1:].isdigit()]
 
     def current(self) -> Layout:
-        name = storage.read_text(self.spark, self._pointer())
-        if not name:
+        committed = [n for n in self._names() if storage.exists(self.spark, f"{self.root}/{n}/{self.MARKER}")]
+        if not committed:
             name = "g00000001"
-            storage.write_text(self.spark, self._pointer(), name)
-        return Layout(f"{self.root}/{name.strip()}")
+            if not storage.exists(self.spark, f"{self.root}/{name}/{self.MARKER}"):
+                storage.write_text(self.spark, f"{self.root}/{name}/{self.MARKER}", "")
+            committed = [name]
+        return Layout(f"{self.root}/{committed[-1]}")
 
     def start_new(self) -> tuple[str, Layout]:
-        names = [n for n in storage.list_names(self.spark, self.root, dirs_only=True) if n.startswith("g") and n[1:].isdigit()]
+        names = self._names()
         nxt = int(max(names)[1:]) + 1 if names else 1
         name = f"g{nxt:08d}"
         return name, Layout(f"{self.root}/{name}")
 
     def switch_to(self, name: str) -> None:
-        storage.write_text(self.spark, self._pointer(), name)
+        storage.write_text(self.spark, f"{self.root}/{name}/{self.MARKER}", "")

@@ -30,18 +30,25 @@ def list_names(spark: SparkSession, path: str, *, dirs_only: bool = False) -> li
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it: first to a side file, then renamed."""
+    """Publish a small new text file: written to a side file of its own, then renamed into place.
+
+    Files are never replaced; a path that already exists is an error.
+    """
+    import uuid
+
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     jvm = spark._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -63,7 +70,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created earlier in the same run (a staged version it abandons)."""
+    """Remove a folder this call created moments ago (a version whose write failed)."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)

@@ -1,12 +1,14 @@
 """Stored tables: append-only streaming tables, checked streaming tables and materialized views.
 
-Every table is a folder of Parquet files plus ``_table.json`` with its kind,
-schema and optional comment. Three kinds exist:
+Every table is a folder of Parquet files plus numbered metadata files under
+``_meta`` (kind, schema, optional comment; the newest counts). Nothing is
+ever overwritten or deleted in place. Three kinds exist:
 
 * ``append``: written by Spark's file sink; its commit log makes each
   micro-batch visible exactly once, to snapshot and stream readers alike.
 * ``batches``: written per micro-batch by a checked sink into ``batch=N``;
-  a retried batch overwrites its own folder, so replays never duplicate.
+  a replayed batch that was committed is not written again, so replays never
+  duplicate.
 * ``versions``: a materialized view. A refresh writes a complete new version
   folder; readers take the newest one whose write finished (``_SUCCESS``),
   so a failed refresh leaves the previous result readable.
@@ -29,15 +31,25 @@ BATCHES = "batches"
 VERSIONS = "versions"
 
 
+def _meta_files(spark: SparkSession, path: str) -> list[str]:
+    return [n for n in storage.list_names(spark, f"{path}/_meta") if n.startswith("m") and n.endswith(".json")]
+
+
 def write_meta(spark: SparkSession, path: str, kind: str, schema: T.StructType, comment: str | None = None, **extra) -> None:
+    """Record kind, schema and comment; a change is a new numbered file, the newest one counts."""
     old = read_meta(spark, path) or {}
     meta = {"kind": kind, "schema": json.loads(schema.json()), "comment": comment if comment is not None else old.get("comment")}
     meta.update(extra)
-    storage.write_text(spark, f"{path}/_table.json", json.dumps(meta, sort_keys=True))
+    if meta == old:
+        return
+    names = _meta_files(spark, path)
+    nxt = int(names[-1][1:-5]) + 1 if names else 1
+    storage.write_text(spark, f"{path}/_meta/m{nxt:08d}.json", json.dumps(meta, sort_keys=True))
 
 
 def read_meta(spark: SparkSession, path: str) -> dict | None:
-    text = storage.read_text(spark, f"{path}/_table.json")
+    names = _meta_files(spark, path)
+    text = storage.read_text(spark, f"{path}/_meta/{names[-1]}" if names else f"{path}/_table.json")
     return json.loads(text) if text else None
 
 
@@ -53,13 +65,21 @@ def table_comment(spark: SparkSession, path: str) -> str | None:
     return meta.get("comment") if meta else None
 
 
+def _batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed folder of each micro-batch: ``batch=N``, or ``batch=N.rK`` when a retry found a partial one."""
+    chosen: dict[int, str] = {}
+    for name in storage.list_names(spark, path, dirs_only=True):
+        if not name.startswith("batch="):
+            continue
+        batch = int(name[len("batch="):].split(".", 1)[0])
+        if batch not in chosen and storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+            chosen[batch] = name
+    return chosen
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Committed micro-batch ids of a ``batches`` table, ascending."""
-    ids = []
-    for name in storage.list_names(spark, path, dirs_only=True):
-        if name.startswith("batch=") and storage.exists(spark, f"{path}/{name}/_SUCCESS"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(_batch_folders(spark, path))
 
 
 def _versions(spark: SparkSession, path: str, *, finished: bool) -> list[str]:
@@ -81,11 +101,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
     if kind == BATCHES:
-        ids = batch_ids(spark, path)
-        if not ids:
+        folders = _batch_folders(spark, path)
+        if not folders:
             return spark.createDataFrame([], schema)
-        paths = [f"{path}/batch={i}" for i in ids]
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*[f"{path}/{folders[i]}" for i in sorted(folders)])
     if kind == VERSIONS:
         done = _versions(spark, path, finished=True)
         if not done:
@@ -121,11 +140,24 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, *, comment: str | N
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, *, comment: str | None = None) -> None:
-    """Write one micro-batch of a ``batches`` table; rewriting the same batch id replaces it."""
+    """Write one micro-batch of a ``batches`` table, once.
+
+    A stream replays a failed batch with the same input, so a batch already
+    committed is not written again. A folder left half-written by a crash is
+    left alone and the retry writes beside it; readers take one committed
+    folder per batch id.
+    """
     spark = df.sparkSession
     if read_meta(spark, path) is None:
         write_meta(spark, path, BATCHES, df.schema, comment)
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    if batch_id in _batch_folders(spark, path):
+        return
+    target = f"{path}/batch={batch_id}"
+    retry = 0
+    while storage.exists(spark, target):
+        retry += 1
+        target = f"{path}/batch={batch_id}.r{retry}"
+    df.write.mode("errorifexists").parquet(target)
 
 
 def declare_batches(spark: SparkSession, path: str, schema: T.StructType, comment: str | None = None) -> None:
@@ -155,6 +187,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def read_batches(spark: SparkSession, path: str, ids) -> DataFrame:
-    """Rows of the given micro-batches of a ``batches`` table."""
+    """Rows of the given committed micro-batches of a ``batches`` table."""
     schema = table_schema(spark, path)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
+    folders = _batch_folders(spark, path)
+    return spark.read.schema(schema).parquet(*[f"{path}/{folders[i]}" for i in ids])

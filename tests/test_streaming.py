@@ -164,3 +164,16 @@ def test_compaction_never_changes_the_targets(spark, tmp_dir, compact_every):
     assert scd1 == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
     scd2 = stream_cdc.read_target(spark, layout.table("t2"), users.USERS_FEED_NO_TRUNCATES, 2)
     assert scd2.count() == 7
+
+
+def test_batches_are_written_once_and_partial_folders_left_alone(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    tables.write_batch(spark.range(3), path, 0)
+    tables.write_batch(spark.range(7), path, 0)  # a replay of a committed batch writes nothing
+    os.makedirs(os.path.join(path, "batch=1"))  # a folder half-written by a crashed attempt
+    with open(os.path.join(path, "batch=1", "part-0.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    tables.write_batch(spark.range(2), path, 1)
+    assert tables.batch_ids(spark, path) == [0, 1]
+    assert tables.read_snapshot(spark, path).count() == 5
+    assert os.path.exists(os.path.join(path, "batch=1", "part-0.parquet"))
