@@ -32,3 +32,14 @@ def test_json_paths_read_null_on_missing_or_broken_documents(spark):
     df = spark.createDataFrame([('{"a": {"b": 2, "c": [1, 2]}}',), ('{"a": {"b": 2',), (None,)], "d string")
     got = [tuple(r) for r in df.select(js.json_text("d", "a.b"), js.json_double("d", "a.b"), js.json_text("d", "a.c"), js.json_text("d", "a.z")).collect()]
     assert got == [("2", 2.0, "[1,2]", None), (None, None, None, None), (None, None, None, None)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_dir, capsys):
+    from sluice.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    assert "log_data_quality" in capsys.readouterr().out
+    out = f"{tmp_dir}/result"
+    assert main(["report_unique_pk", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert all(callable(f) for f in JOBS.values())
