@@ -177,3 +177,23 @@ def test_batches_are_written_once_and_partial_folders_left_alone(spark, tmp_dir)
     assert tables.batch_ids(spark, path) == [0, 1]
     assert tables.read_snapshot(spark, path).count() == 5
     assert os.path.exists(os.path.join(path, "batch=1", "part-0.parquet"))
+
+
+def test_file_merges_are_atomic_and_a_repeat_is_a_no_op(spark, tmp_dir):
+    from sluice.operators import cdc
+    from sluice.streaming import cdc as stream_cdc
+
+    schema = "userId bigint, name string, city string, operation string, sequenceNum bigint"
+    files_ = [spark.read.schema(schema).option("header", True).csv(spark.sparkContext.parallelize(text.splitlines())) for text in FEED_FILES]
+    state = os.path.join(tmp_dir, "target")
+    seen = []
+    for i, changes in enumerate(files_):
+        stream_cdc.merge_file(spark, changes, users.USERS_FEED, state, f"batch_{i}.csv")
+        seen.append(changes)
+        so_far = seen[0]
+        for c in seen[1:]:
+            so_far = so_far.unionByName(c)
+        assert sorted(map(tuple, stream_cdc.read_target(spark, state, users.USERS_FEED, 1).collect())) == sorted(map(tuple, cdc.scd1(so_far, users.USERS_FEED).collect()))
+    before = tables.batch_ids(spark, stream_cdc.changes_path(state))
+    stream_cdc.merge_file(spark, files_[1], users.USERS_FEED, state, "batch_1.csv")
+    assert tables.batch_ids(spark, stream_cdc.changes_path(state)) == before
