@@ -319,27 +319,64 @@ def copy_log(spark: SparkSession, log: DataFrame, log_table: str) -> None:
         tables.write_batch(log, log_table, 0)
 
 
-def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: str) -> None:
+REPORT_KEYS = ("update_id", "dataset", "expectation")
+COMPACT_EVERY = 8
+
+
+def _latest_per_group(rows: DataFrame) -> DataFrame:
+    """Each report group's newest running sums: the row of the greatest batch id."""
+    newest = rows.groupBy(*REPORT_KEYS).agg(
+        F.max_by(F.struct("pipeline_id", "passing_records", "failing_records", "batch_id"), "batch_id").alias("r")
+    )
+    return newest.select(*REPORT_KEYS, "r.pipeline_id", "r.passing_records", "r.failing_records", "r.batch_id")
+
+
+def _report_rows(spark: SparkSession, report_table: str) -> DataFrame | None:
+    base, included = tables.compacted(spark, report_table)
+    updates = report_table + "_updates"
+    pending = tables.pending_batches(spark, updates, included)
+    rows = tables.read_batches(spark, updates, pending) if pending else None
+    if base is not None:
+        rows = base if rows is None else base.unionByName(rows)
+    return rows
+
+
+def read_quality_report(spark: SparkSession, report_table: str) -> DataFrame:
+    """The streamed per-update data-quality report: newest running sums of every group."""
+    rows = _report_rows(spark, report_table)
+    if rows is None:
+        raise FileNotFoundError(f"no report at {report_table}")
+    return _latest_per_group(rows).select("update_id", "pipeline_id", "dataset", "expectation", "passing_records", "failing_records")
+
+
+def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: str, *, compact_every: int = COMPACT_EVERY) -> None:
     """Keep the per-update data-quality report up to date from a stream of log rows.
 
     A streaming aggregation keeps one running sum per (update, dataset,
-    expectation) in the state store; after every micro-batch the complete
-    report is written as a new version of ``report_table``. The checkpoint
-    makes a restart continue without loss or double counting.
+    expectation) in the state store. In update mode each micro-batch emits
+    only the groups it changed, with their new sums; they are appended as a
+    write-once batch, readers take each group's newest row, and every
+    ``compact_every`` batches the newest rows are written as a new version.
+    The checkpoint makes a restart continue without loss or double counting.
     """
     entries = expectation_entries(_of_type(log_stream, FLOW_PROGRESS))
-    sums = entries.groupBy("update_id", "dataset", "expectation").agg(
+    sums = entries.groupBy(*REPORT_KEYS).agg(
         F.max("pipeline_id").alias("pipeline_id"),
         F.sum("passed_records").alias("passing_records"),
         F.sum("failed_records").alias("failing_records"),
     )
-    report = sums.select("update_id", "pipeline_id", "dataset", "expectation", "passing_records", "failing_records")
+    updates = report_table + "_updates"
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        tables.materialize(batch_df, report_table)
+        spark = batch_df.sparkSession
+        tables.write_batch(batch_df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), updates, batch_id)
+        _, included = tables.compacted(spark, report_table)
+        if len(tables.pending_batches(spark, updates, included)) >= compact_every:
+            ids = tables.batch_ids(spark, updates)
+            tables.write_compacted(_latest_per_group(_report_rows(spark, report_table)), report_table, ids)
 
     query = (
-        report.writeStream.outputMode("complete")
+        sums.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -452,9 +489,9 @@ def log_data_quality_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..sources.files import table_as_stream
 
     layout = Layout.for_source(spark, source_dir)
-    report = layout.table("log_data_quality_stream")
-    data_quality_stream(table_as_stream(spark, source_dir, "event_log"), report, layout.checkpoint("log_data_quality_stream"))
-    return tables.read_snapshot(spark, report)
+    report = layout.table("log_quality_report")
+    data_quality_stream(table_as_stream(spark, source_dir, "event_log"), report, layout.checkpoint("log_quality_report"))
+    return read_quality_report(spark, report)
 
 
 _VALID = "json_valid(details)"

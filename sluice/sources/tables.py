@@ -191,3 +191,31 @@ def read_batches(spark: SparkSession, path: str, ids) -> DataFrame:
     schema = table_schema(spark, path)
     folders = _batch_folders(spark, path)
     return spark.read.schema(schema).parquet(*[f"{path}/{folders[i]}" for i in ids])
+
+
+# ---- a compacted table plus the batches appended since -----------------------------------------
+
+
+def compacted(spark: SparkSession, path: str) -> tuple[DataFrame | None, set[int]]:
+    """Newest finished version of a compacted table and the appended batch ids it holds."""
+    if read_meta(spark, path) is None:
+        return None, set()
+    version = current_version(spark, path)
+    if version is None:
+        return None, set()
+    included = storage.read_text(spark, f"{path}/{version}/_INCLUDED")
+    return read_snapshot(spark, path), set(json.loads(included)) if included else set()
+
+
+def pending_batches(spark: SparkSession, batches_path: str, included: set[int]) -> list[int]:
+    """Committed batches of ``batches_path`` not yet folded into the compacted table."""
+    if read_meta(spark, batches_path) is None:
+        return []
+    return [i for i in batch_ids(spark, batches_path) if i not in included]
+
+
+def write_compacted(df: DataFrame, path: str, included) -> None:
+    """Store ``df`` as the new version of a compacted table holding the batches ``included``."""
+    spark = df.sparkSession
+    materialize(df, path)
+    storage.write_text(spark, f"{path}/{current_version(spark, path)}/_INCLUDED", json.dumps(sorted(included)))

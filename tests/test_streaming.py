@@ -197,3 +197,21 @@ def test_file_merges_are_atomic_and_a_repeat_is_a_no_op(spark, tmp_dir):
     before = tables.batch_ids(spark, stream_cdc.changes_path(state))
     stream_cdc.merge_file(spark, files_[1], users.USERS_FEED, state, "batch_1.csv")
     assert tables.batch_ids(spark, stream_cdc.changes_path(state)) == before
+
+
+def test_streamed_quality_report_equals_the_batch_report(spark, sf001, tmp_dir):
+    import compare
+    from sluice.plans import eventlog
+
+    log = spark.read.parquet(f"{sf001}/event_log.parquet")
+    split = os.path.join(tmp_dir, "log")
+    log.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(8))).repartition("part").write.partitionBy("part").parquet(split)
+    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(split)
+    report = os.path.join(tmp_dir, "report")
+    eventlog.data_quality_stream(stream, report, os.path.join(tmp_dir, "ck"), compact_every=2)
+    want = compare.spark_rows(eventlog.quality_by_update(log))
+    assert compare.spark_rows(eventlog.read_quality_report(spark, report)) == want
+    eventlog.data_quality_stream(
+        spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(split), report, os.path.join(tmp_dir, "ck"), compact_every=2
+    )
+    assert compare.spark_rows(eventlog.read_quality_report(spark, report)) == want
