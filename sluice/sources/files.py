@@ -91,11 +91,15 @@ def read_files(
     return reader.format(fmt).load(path)
 
 
-def table_as_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream over ``folder/table.parquet``: one Parquet table read incrementally."""
-    file_name = f"{table}.parquet"
-    schema = spark.read.parquet(f"{folder}/{file_name}").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_name).parquet(folder)
+def table_as_stream(spark: SparkSession, folder: str, table: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet table ``folder/table.parquet``, a folder of part files or a single file."""
+    path = f"{folder}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+    if storage.is_dir(spark, path):
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    # A single file cannot be a stream source itself: watch its folder for that one name.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def stamp_ingestion_time(df: DataFrame, at=None, column: str = "ingestion_timestamp") -> DataFrame:

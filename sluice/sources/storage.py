@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str, *, dirs_only: bool = False) -> list[str]:
     """Names directly under ``path``, sorted; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -6,9 +6,9 @@ fail rule raises ``ExpectationFailed`` before anything of it is written; the
 stream's checkpoint does not advance, so earlier batches stay published and
 a rerun retries the same input.
 
-Rule counts are stored per batch id next to the table. A retried batch
-overwrites its own counts, so totals never count a replay twice, and an idle
-run (no new input) records nothing.
+Rule counts are stored per batch id next to the table. A replayed batch that
+was committed is not written again, so totals never count a replay twice, and
+an idle run (no new input) records nothing.
 """
 
 from __future__ import annotations

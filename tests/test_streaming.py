@@ -215,3 +215,16 @@ def test_streamed_quality_report_equals_the_batch_report(spark, sf001, tmp_dir):
         spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(split), report, os.path.join(tmp_dir, "ck"), compact_every=2
     )
     assert compare.spark_rows(eventlog.read_quality_report(spark, report)) == want
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, sf001, tmp_dir):
+    src = spark.read.parquet(f"{sf001}/page_events.parquet")
+    src.repartition(3).write.parquet(os.path.join(tmp_dir, "page_events.parquet"))
+    folder_stream = files.table_as_stream(spark, tmp_dir, "page_events")
+    file_stream = files.table_as_stream(spark, sf001, "page_events")
+    counts = []
+    for i, stream in enumerate((folder_stream, file_stream)):
+        out = os.path.join(tmp_dir, f"out{i}")
+        tables.append_stream(stream, out, os.path.join(tmp_dir, f"ck{i}"))
+        counts.append(tables.read_snapshot(spark, out).count())
+    assert counts == [src.count(), src.count()]
