@@ -107,11 +107,27 @@ def refresh_silver(spark: SparkSession, layout: Layout, *, year_bound: Column |
     return path
 
 
+def refresh_name_totals(spark: SparkSession, layout: Layout, year: int = YEAR) -> DataFrame:
+    """Totals per first name in ``year``, updated from the rows the cleaned table gained since last time.
+
+    Sums add up, so the new totals are the old totals plus the sums of the
+    new rows; a refresh costs the new rows plus one row per name.
+    """
+    path = layout.table(f"name_totals_{year}")
+    prev, rows, ids = tables.incremental_source(spark, layout.table("baby_names_silver"), path, {"year": year})
+    sums = rows.filter(F.col("year") == year).groupBy("first_name").agg(F.sum("count").cast("bigint").alias("total_count"))
+    if prev is not None:
+        sums = prev.unionByName(sums).groupBy("first_name").agg(F.sum("total_count").cast("bigint").alias("total_count"))
+    return tables.write_compacted(sums, path, ids, comment=f"Total count per first name in {year}.", params={"year": year})
+
+
 def update(spark: SparkSession, files_dir: str, layout: Layout, *, year: int = YEAR, k: int = K, at=None, year_bound=None) -> DataFrame:
-    """One update: ingest new files, clean and check new rows, republish the top names."""
+    """One update: ingest new files, clean and check new rows, refresh the name totals, republish the top names."""
     ingest_files(spark, files_dir, layout, at=at)
-    silver = tables.read_snapshot(spark, refresh_silver(spark, layout, year_bound=year_bound))
-    return publish(layout, f"top_baby_names_{year}", top_names(silver, year, k), f"Top first names of {year}.")
+    refresh_silver(spark, layout, year_bound=year_bound)
+    totals = refresh_name_totals(spark, layout, year)
+    top = totals.orderBy(F.col("total_count").desc(), F.col("first_name").asc_nulls_first()).limit(k)
+    return publish(layout, f"top_baby_names_{year}", top, f"Top first names of {year}.")
 
 
 # ---- jobs over a source folder -----------------------------------------------------------------

@@ -138,9 +138,24 @@ def refresh_prepared(spark: SparkSession, raw_stream: DataFrame, layout: Layout)
     return path
 
 
+def _top_referrer_rows(rows: DataFrame, k: int) -> DataFrame:
+    return rows.orderBy(F.col("click_count").desc(), F.col("referrer").asc_nulls_first()).limit(k)
+
+
 def publish_top_referrers(spark: SparkSession, layout: Layout, page: str = PAGE, k: int = K) -> DataFrame:
-    prepared = tables.read_snapshot(spark, layout.table("clickstream_prepared"))
-    return publish(layout, "top_referrers", top_referrers(prepared, page, k), f"Top pages linking to {page}.")
+    """Refresh the top-referrer summary from the rows the prepared table gained since the last refresh.
+
+    The prepared table only grows, so the ``k`` largest rows of all rows are
+    the ``k`` largest of (previous summary + new rows): a refresh reads the
+    new batches only, and the whole table when the page or ``k`` changed.
+    """
+    prev, rows, ids = tables.incremental_source(spark, layout.table("clickstream_prepared"), layout.table("top_referrers"), {"page": page, "k": k})
+    candidates = top_referrers(rows, page, k)
+    if prev is not None:
+        candidates = _top_referrer_rows(prev.unionByName(candidates), k)
+    return tables.write_compacted(
+        candidates.coalesce(1), layout.table("top_referrers"), ids, comment=f"Top pages linking to {page}.", params={"page": page, "k": k}
+    )
 
 
 def update(spark: SparkSession, files_dir: str, layout: Layout, page: str = PAGE, k: int = K) -> DataFrame:

@@ -165,7 +165,7 @@ def declare_batches(spark: SparkSession, path: str, schema: T.StructType, commen
         write_meta(spark, path, BATCHES, schema, comment)
 
 
-def materialize(df: DataFrame, path: str, *, comment: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra) -> DataFrame:
     """Store ``df`` as the new complete version of a materialized view and return the stored rows."""
     spark = df.sparkSession
     existing = _versions(spark, path, finished=False)
@@ -176,7 +176,7 @@ def materialize(df: DataFrame, path: str, *, comment: str | None = None) -> Data
     except Exception:
         storage.delete_own(spark, target)
         raise
-    write_meta(spark, path, VERSIONS, df.schema, comment)
+    write_meta(spark, path, VERSIONS, df.schema, comment, **extra)
     return read_snapshot(spark, path)
 
 
@@ -214,8 +214,28 @@ def pending_batches(spark: SparkSession, batches_path: str, included: set[int])
     return [i for i in batch_ids(spark, batches_path) if i not in included]
 
 
-def write_compacted(df: DataFrame, path: str, included) -> None:
+def write_compacted(df: DataFrame, path: str, included, *, comment: str | None = None, **extra) -> DataFrame:
     """Store ``df`` as the new version of a compacted table holding the batches ``included``."""
     spark = df.sparkSession
-    materialize(df, path)
+    stored = materialize(df, path, comment=comment, **extra)
     storage.write_text(spark, f"{path}/{current_version(spark, path)}/_INCLUDED", json.dumps(sorted(included)))
+    return stored
+
+
+def incremental_source(spark: SparkSession, source: str, summary: str, params: dict) -> tuple[DataFrame | None, DataFrame, list[int]]:
+    """What a summary kept up to date from an append-only ``batches`` table must read.
+
+    Returns (previous summary or None, rows to fold in, batch ids the new
+    summary will hold). With a previous summary built with the same
+    ``params`` from batches the source still has, only the batches added
+    since are read; otherwise the whole source is read and the previous
+    summary is ignored.
+    """
+    ids = batch_ids(spark, source)
+    prev, included = compacted(spark, summary)
+    meta = read_meta(spark, summary) or {}
+    if prev is not None and meta.get("params") == params and included <= set(ids):
+        new = [i for i in ids if i not in included]
+        rows = read_batches(spark, source, new) if new else spark.createDataFrame([], table_schema(spark, source))
+        return prev, rows, ids
+    return None, read_snapshot(spark, source), ids

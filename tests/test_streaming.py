@@ -228,3 +228,32 @@ def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, sf001, tmp
         tables.append_stream(stream, out, os.path.join(tmp_dir, f"ck{i}"))
         counts.append(tables.read_snapshot(spark, out).count())
     assert counts == [src.count(), src.count()]
+
+
+def test_incremental_summaries_equal_a_full_recompute(spark, tmp_dir):
+    from sluice.plans import baby_names
+
+    src = os.path.join(tmp_dir, "clicks")
+    layout = Layout(os.path.join(tmp_dir, "out"))
+    # Made-up clickstream files delivered over three updates.
+    deliveries = [FILE_1, FILE_2, [{"curr_title": "Cedar_Engine", "prev_title": f"p{i}", "n": str(i)} for i in range(1, 15)]]
+    for i, lines in enumerate(deliveries):
+        _write_json(src, f"{i}.json", lines)
+        summary = clickstream.update(spark, src, layout, k=5)
+    prepared = tables.read_snapshot(spark, layout.table("clickstream_prepared"))
+    assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in clickstream.top_referrers(prepared, k=5).collect()]
+    # A different k is a different summary: it is rebuilt from the whole table.
+    wider = clickstream.publish_top_referrers(spark, layout, k=20)
+    assert wider.count() == 17
+
+    names = os.path.join(tmp_dir, "names")
+    os.makedirs(names)
+    # Made-up baby-name rows, two deliveries.
+    rows = ["year,first_name,county,sex,count\n2021,ADA,Kings,F,10\n2021,BO,Kings,M,12\n2020,BO,Kings,M,50\n",
+            "year,first_name,county,sex,count\n2021,ADA,Queens,F,7\n2021,,Kings,M,5\n2021,Ada,Kings,F,1\n"]
+    nlayout = Layout(os.path.join(tmp_dir, "names_out"))
+    for i, text in enumerate(rows):
+        with open(os.path.join(names, f"{i}.csv"), "w") as fh:
+            fh.write(text)
+        top = baby_names.update(spark, names, nlayout, year_bound=F.lit(2024))
+    assert sorted(map(tuple, top.collect()), key=repr) == sorted([("ADA", 17), ("BO", 12), (None, 5), ("Ada", 1)], key=repr)
