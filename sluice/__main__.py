@@ -32,6 +32,7 @@ JOBS = {
     "page_events_expect_mixed": page_events.expect_mixed,
     "page_events_rule_metrics": page_events.rule_metrics,
     "page_events_rule_trend": page_events.rule_trend,
+    "page_events_title_conflicts": page_events.title_conflicts,
     "page_events_quarantine": page_events.quarantine,
     "page_events_daily_totals": page_events.daily_totals,
     "log_by_workflow": eventlog.log_by_workflow,

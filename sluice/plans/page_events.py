@@ -124,6 +124,23 @@ def stream_rule_metrics(spark: SparkSession, events_stream: DataFrame, rules, la
     return cumulative_metrics(spark, layout.metrics("page_events_stream")).select("dataset", "name", "passed_records", "failed_records")
 
 
+def title_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page ids seen with more than one title: a cross-row consistency check of id and title.
+
+    One aggregate per id, keeping counts and the smallest and largest title
+    instead of the titles themselves, so a page with very many titles is
+    still one small row.
+    """
+    events = _events(spark, source_dir).filter(F.col("current_page_id").isNotNull() & F.col("current_page_title").isNotNull())
+    per_id = events.groupBy("current_page_id").agg(
+        F.countDistinct("current_page_title").alias("titles"),
+        F.min("current_page_title").alias("first_title"),
+        F.max("current_page_title").alias("last_title"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return per_id.filter(F.col("titles") > 1)
+
+
 def rule_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passed and failed page events per calendar day and page rule, to watch quality over time.
 
@@ -188,3 +205,10 @@ RULE_TREND_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE NOT {c}) AS failed_records FROM page_events GROUP BY 1"
     for n, c in _PASS.items()
 )
+
+TITLE_CONFLICTS_SQL = """
+SELECT current_page_id, count(DISTINCT current_page_title) AS titles, min(current_page_title) AS first_title,
+       max(current_page_title) AS last_title, count(*) AS events
+FROM page_events WHERE current_page_id IS NOT NULL AND current_page_title IS NOT NULL
+GROUP BY current_page_id HAVING count(DISTINCT current_page_title) > 1
+"""

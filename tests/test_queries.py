@@ -60,6 +60,7 @@ CASES = [
     (baby_names.baby_names_quarantine, baby_names.QUARANTINE_SQL),
     (baby_names.baby_names_year_check, baby_names.YEAR_CHECK_SQL),
     (page_events.rule_trend, page_events.RULE_TREND_SQL),
+    (page_events.title_conflicts, page_events.TITLE_CONFLICTS_SQL),
     (eventlog.log_expectation_failure_rate, eventlog.EXPECTATION_FAILURE_RATE_SQL),
 ]
 
