@@ -43,9 +43,16 @@ def _reader_options(fmt: str) -> dict[str, str]:
     return opts
 
 
-def infer_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    """Infer a schema from every file under ``path``; all scalars come out as strings."""
+def infer_schema(spark: SparkSession, path: str, fmt: str, *, sampling_ratio: float = 1.0) -> T.StructType:
+    """Infer a schema from the files under ``path``; all scalars come out as strings.
+
+    By default every record is read, so a field present in only some files
+    is found. For a very large first load ``sampling_ratio`` reads a fraction
+    of the JSON records instead, at the risk of missing rare fields.
+    """
     opts = _reader_options(fmt)
+    if fmt == JSON and sampling_ratio < 1.0:
+        opts["samplingRatio"] = str(sampling_ratio)
     try:
         df = spark.read.options(**opts).format(fmt).load(path)
     except AnalysisException as exc:
@@ -56,13 +63,15 @@ def infer_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
     return schema
 
 
-def stored_schema(spark: SparkSession, path: str, fmt: str, schema_file: str, schema: T.StructType | None = None) -> T.StructType:
+def stored_schema(
+    spark: SparkSession, path: str, fmt: str, schema_file: str, schema: T.StructType | None = None, *, sampling_ratio: float = 1.0
+) -> T.StructType:
     """The schema kept in ``schema_file``; inferred and stored on first use."""
     text = storage.read_text(spark, schema_file)
     if text:
         return T.StructType.fromJson(json.loads(text))
     if schema is None:
-        schema = infer_schema(spark, path, fmt)
+        schema = infer_schema(spark, path, fmt, sampling_ratio=sampling_ratio)
     storage.write_text(spark, schema_file, schema.json())
     return schema
 
@@ -80,12 +89,13 @@ def read_files(
     schema: T.StructType | None = None,
     schema_file: str | None = None,
     max_files_per_trigger: int | None = None,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """A stream of the records in the JSON or CSV files under ``path``."""
     if schema_file is not None:
-        schema = stored_schema(spark, path, fmt, schema_file, schema)
+        schema = stored_schema(spark, path, fmt, schema_file, schema, sampling_ratio=sampling_ratio)
     elif schema is None:
-        schema = infer_schema(spark, path, fmt)
+        schema = infer_schema(spark, path, fmt, sampling_ratio=sampling_ratio)
     reader = spark.readStream.options(**_reader_options(fmt)).schema(schema)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.format(fmt).load(path)
