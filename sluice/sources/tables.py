@@ -170,10 +170,13 @@ def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra
     spark = df.sparkSession
     existing = _versions(spark, path, finished=False)
     nxt = int(existing[-1][1:]) + 1 if existing else 1
+    while storage.exists(spark, f"{path}/v{nxt:08d}"):
+        nxt += 1
     target = f"{path}/v{nxt:08d}"
     try:
         df.write.mode("errorifexists").parquet(target)
     except Exception:
+        # The folder did not exist a moment ago, so whatever is there is this write's own leftover.
         storage.delete_own(spark, target)
         raise
     write_meta(spark, path, VERSIONS, df.schema, comment, **extra)
