@@ -45,3 +45,16 @@ def test_scd2_window_runs_per_range_part_and_key(spark, sf001):
     # A key's history is spread over range parts; the window never clusters by key alone.
     assert "hashpartitioning(__part" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_no_registered_job_runs_python_on_rows(spark, sf001):
+    from sluice.__main__ import JOBS
+    from sluice.operators.quality import ExpectationFailed
+
+    for name, job in JOBS.items():
+        try:
+            df = job(spark, sf001)
+        except ExpectationFailed:
+            continue
+        plan = _plan(df)
+        assert not any(node in plan for node in PYTHON_NODES), name

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.operators import quality as q
@@ -117,3 +119,21 @@ def test_stream_guard_stops_on_failing_row(spark):
     guarded = q.stream_guard(df, [q.Rule("valid_count", "count > 0", q.FAIL)], "d")
     with pytest.raises(Exception, match="valid_count"):
         guarded.collect()
+
+
+values = st.one_of(st.none(), st.integers(-3, 3))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(values, values), min_size=0, max_size=30))
+def test_counts_cover_every_row_and_quarantine_partitions_input(spark, pairs):
+    df = spark.createDataFrame(pairs, "a int, b int")
+    rules = [q.Rule("a_positive", "a > 0"), q.Rule("b_present", "b IS NOT NULL"), q.Rule("a_below_b", "a < b")]
+    metrics = {r["name"]: (r["passed_records"], r["failed_records"]) for r in q.rule_metrics(df, rules, "d").collect()}
+    for passed, failed in metrics.values():
+        assert passed + failed == len(pairs)
+    # Brute force: a rule passes only when its condition is true.
+    assert metrics["a_positive"][0] == sum(1 for a, _ in pairs if a is not None and a > 0)
+    assert metrics["a_below_b"][0] == sum(1 for a, b in pairs if a is not None and b is not None and a < b)
+    valid, bad = q.split_quarantine(q.quarantine(df, rules))
+    assert sorted(map(tuple, valid.unionByName(bad.select("a", "b")).collect()), key=repr) == sorted(pairs, key=repr)
