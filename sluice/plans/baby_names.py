@@ -23,6 +23,7 @@ from ..streaming.checked import run_checked_stream
 from .common import Layout, publish, read_input, record_metrics
 
 DATASET = "baby_names_silver"
+# Year of the published top-names summary, and how many names it keeps.
 YEAR = 2021
 K = 10
 # Clock year the quarantine and year-check jobs are pinned to.

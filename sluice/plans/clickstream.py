@@ -31,6 +31,7 @@ RULES = (
     q.Rule("valid_count", "click_count > 0", q.FAIL),
 )
 QUARANTINE_RULES = tuple(q.Rule(r.name, r.constraint, q.WARN) for r in RULES)
+# Page whose referrers the summary lists, and how many rows it keeps.
 PAGE = "Cedar_Engine"
 K = 10
 RAW_COMMENT = "The raw clickstream, ingested from JSON files."

@@ -389,6 +389,7 @@ def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: st
 
 # ---- jobs over a source folder --------------------------------------------------------------
 
+# Pipeline name and owned table the per-pipeline and per-table event reports look up.
 CORE_PIPELINE_NAME = "core_orders_flow"
 CORE_TABLE = "core_orders_flow.bronze_orders_0"
 
@@ -462,6 +463,7 @@ def log_expectation_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return entries.select("id", "timestamp", "update_id", "dataset", "expectation", "passed_records", "failed_records")
 
 
+# Rule tags whose counts over listings are written back into the log.
 LISTINGS_METRIC_TAGS = ("validity", "maintained")
 
 
