@@ -184,6 +184,50 @@ def expect(df: DataFrame, rules: Iterable[Rule] | Mapping[str, str], dataset: st
     return CheckedBatch(output, metrics)
 
 
+def expect_grouped(df: DataFrame, rules, dataset: str, keys, aggregates, action: str = WARN):
+    """Check rules and aggregate in one pass over the input; for summaries built from checked rows.
+
+    ``aggregates(keep)`` returns the aggregate columns, computed only over
+    rows where ``keep`` (every drop rule passes) holds. The rule counts ride
+    along as extra per-group counts whose sums are the exact counts over all
+    input rows. The grouped result (one row per group) is cached, the counts
+    are checked against the fail rules, and only then may the result be
+    written. Returns (grouped output, metrics, release), where ``release()``
+    frees the cache once the output has been written.
+    """
+    from pyspark import StorageLevel
+
+    rules = as_rules(rules, action)
+    spark = df.sparkSession
+    flagged = with_rule_flags(df, rules)
+    keep = F.lit(True)
+    for r in rules:
+        if r.action == DROP:
+            keep = keep & F.col("__ok_" + r.name)
+    grouped = flagged.groupBy(*keys).agg(
+        *aggregates(keep),
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(keep).alias("__kept"),
+        *[F.count_if(F.col("__ok_" + r.name)).alias(f"__p{i}") for i, r in enumerate(rules)],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = grouped.agg(
+        F.sum("__rows").alias("rows"), *[F.sum(f"__p{i}").alias(f"p{i}") for i in range(len(rules))]
+    ).collect()[0]
+    n = totals["rows"] or 0
+    rows = [
+        {"dataset": dataset, "name": r.name, "passed_records": totals[f"p{i}"] or 0, "failed_records": n - (totals[f"p{i}"] or 0)}
+        for i, r in enumerate(rules)
+    ]
+    try:
+        fail_on_violations(rows, rules, dataset)
+    except ExpectationFailed:
+        grouped.unpersist()
+        raise
+    out_cols = [c for c in grouped.columns if not c.startswith("__")]
+    output = grouped.filter(F.col("__kept") > 0).select(*out_cols)
+    return output, spark.createDataFrame(rows, METRICS_SCHEMA), grouped.unpersist
+
+
 def quarantine(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every input row plus ``failed_rules`` (names in rule order) and ``is_quarantined``."""
     rules = as_rules(rules)

@@ -151,14 +151,39 @@ def baby_names_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_snapshot(spark, refresh_silver(spark, layout))
 
 
+def _checked_totals(spark: SparkSession, source_dir: str, keys, aggregates):
+    return q.expect_grouped(clean(_raw(spark, source_dir)), rules(), DATASET, keys, aggregates)
+
+
 def baby_names_top_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    ranked = top_names_by_year(_checked(spark, source_dir, "baby_names_top_by_year"))
-    return publish(Layout.for_source(spark, source_dir), "baby_names_top_by_year", ranked, "Top first names of every year.")
+    """Per year, the top names: totals and rule counts in one pass, checked before publishing."""
+    layout = Layout.for_source(spark, source_dir)
+    totals, metrics, release = _checked_totals(
+        spark, source_dir, ["year", "first_name"], lambda keep: [F.sum(F.when(keep, F.col("count"))).cast("bigint").alias("total_count")]
+    )
+    try:
+        record_metrics(layout, "baby_names_top_by_year", metrics)
+        w = Window.partitionBy("year").orderBy(F.col("total_count").desc(), F.col("first_name").asc_nulls_first())
+        ranked = totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= K)
+        return publish(layout, "baby_names_top_by_year", ranked.select("year", "rank", "first_name", "total_count"), "Top first names of every year.")
+    finally:
+        release()
 
 
 def baby_names_county_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    totals = county_totals(_checked(spark, source_dir, "baby_names_county_totals"))
-    return publish(Layout.for_source(spark, source_dir), "baby_names_county_totals", totals, "Name counts per year, county and sex.")
+    """Totals per year, county and sex in one pass, checked before publishing."""
+    layout = Layout.for_source(spark, source_dir)
+    totals, metrics, release = _checked_totals(
+        spark,
+        source_dir,
+        ["year", "county", "sex"],
+        lambda keep: [F.sum(F.when(keep, F.col("count"))).cast("bigint").alias("total_count"), F.count_if(keep).alias("name_rows")],
+    )
+    try:
+        record_metrics(layout, "baby_names_county_totals", metrics)
+        return publish(layout, "baby_names_county_totals", totals, "Name counts per year, county and sex.")
+    finally:
+        release()
 
 
 def baby_names_snake_case(spark: SparkSession, source_dir: str) -> DataFrame:

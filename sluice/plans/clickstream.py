@@ -232,8 +232,23 @@ def clickstream_prepared_quarantine(spark: SparkSession, source_dir: str) -> Dat
 
 
 def clickstream_page_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    totals = page_totals(_checked(spark, source_dir, "clickstream_page_totals"))
-    return publish(Layout.for_source(spark, source_dir), "clickstream_page_totals", totals, "Incoming clicks per page.")
+    """Page totals in one pass: rule counts and sums in the same aggregate, checked before publishing."""
+    layout = Layout.for_source(spark, source_dir)
+    totals, metrics, release = q.expect_grouped(
+        prepare(read_input(spark, source_dir, "clickstream_raw")),
+        RULES,
+        DATASET,
+        ["current_page_title"],
+        lambda keep: [
+            F.sum(F.when(keep, F.col("click_count"))).cast("bigint").alias("total_clicks"),
+            F.count_if(keep).alias("referrer_rows"),
+        ],
+    )
+    try:
+        record_metrics(layout, "clickstream_page_totals", metrics)
+        return publish(layout, "clickstream_page_totals", totals, "Incoming clicks per page.")
+    finally:
+        release()
 
 
 def clickstream_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,12 +98,18 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views and events per day and page over the rows passing all page rules, stored as a table."""
     layout = Layout.for_source(spark, source_dir)
-    checked = q.expect(_events(spark, source_dir), page_rules(spark, source_dir, q.DROP), DATASET)
-    record_metrics(layout, "page_events_daily_totals", checked.metrics)
-    totals = checked.output.groupBy(
-        F.to_date("timestamp").alias("day"), "current_page_id", "current_page_title"
-    ).agg(F.sum("count").cast("bigint").alias("views"), F.count(F.lit(1)).alias("events"))
-    return publish(layout, "page_events_daily_totals", totals, "Daily views per page over rule-passing page events.")
+    totals, metrics, release = q.expect_grouped(
+        _events(spark, source_dir),
+        page_rules(spark, source_dir, q.DROP),
+        DATASET,
+        [F.to_date("timestamp").alias("day"), "current_page_id", "current_page_title"],
+        lambda keep: [F.sum(F.when(keep, F.col("count"))).cast("bigint").alias("views"), F.count_if(keep).alias("events")],
+    )
+    try:
+        record_metrics(layout, "page_events_daily_totals", metrics)
+        return publish(layout, "page_events_daily_totals", totals, "Daily views per page over rule-passing page events.")
+    finally:
+        release()
 
 
 def stream_rule_metrics(spark: SparkSession, events_stream: DataFrame, rules, layout: Layout) -> DataFrame:
