@@ -369,7 +369,12 @@ def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: st
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        tables.write_batch(batch_df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), updates, batch_id)
+        rows = batch_df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tables.declare_batches(spark, updates, rows.schema)
+        owner = tables.stream_id(spark, checkpoint)
+        if owner:
+            tables.claim(spark, updates, owner)
+        tables.write_batch(rows, updates, batch_id)
         _, included = tables.compacted(spark, report_table)
         if len(tables.pending_batches(spark, updates, included)) >= compact_every:
             ids = tables.batch_ids(spark, updates)

@@ -131,12 +131,18 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, *, comment: str | N
     checkpoint, so it reads only what arrived since.
     """
     spark = df.sparkSession
-    write_meta(spark, path, APPEND, df.schema, comment)
+    owner = (read_meta(spark, path) or {}).get("stream")
+    if owner is not None and owner != stream_id(spark, checkpoint):
+        # The file sink would take a new checkpoint's batch ids for batches it already has.
+        raise OwnedByAnotherStream(f"{path} is fed by stream {owner}; write to a new table or rebuild it")
+    write_meta(spark, path, APPEND, df.schema, comment, **({"stream": owner} if owner else {}))
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(path)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if owner is None and stream_id(spark, checkpoint):
+        claim(spark, path, stream_id(spark, checkpoint))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, *, comment: str | None = None) -> None:
@@ -242,3 +248,27 @@ def incremental_source(spark: SparkSession, source: str, summary: str, params: d
         rows = read_batches(spark, source, new) if new else spark.createDataFrame([], table_schema(spark, source))
         return prev, rows, ids
     return None, read_snapshot(spark, source), ids
+
+
+class OwnedByAnotherStream(RuntimeError):
+    """A table keyed by micro-batch id is fed by one stream only; another checkpoint would restart the ids."""
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """Id of the streaming query a checkpoint belongs to (stable across restarts)."""
+    text = storage.read_text(spark, f"{checkpoint}/metadata")
+    return json.loads(text).get("id") if text else None
+
+
+def claim(spark: SparkSession, path: str, owner: str) -> None:
+    """Record ``owner`` as the stream feeding ``path``; refuse a table fed by a different stream."""
+    meta = read_meta(spark, path)
+    if meta is None:
+        raise FileNotFoundError(f"no table at {path}")
+    current = meta.get("stream")
+    if current is None:
+        extra = {k: v for k, v in meta.items() if k not in ("kind", "schema", "comment")}
+        extra["stream"] = owner
+        write_meta(spark, path, meta["kind"], T.StructType.fromJson(meta["schema"]), meta.get("comment"), **extra)
+    elif current != owner:
+        raise OwnedByAnotherStream(f"{path} is fed by stream {current}, not {owner}: write to a new table or rebuild it")

@@ -31,15 +31,26 @@ class _Failure:
         self.error: BaseException | None = None
 
 
-def run_foreach_batch(stream_df: DataFrame, checkpoint: str, handler) -> None:
+def run_foreach_batch(stream_df: DataFrame, checkpoint: str, handler, *, owns=()) -> None:
     """Run ``handler(batch_df, batch_id)`` over all available input, then stop.
 
-    An exception raised by the handler is re-raised here as itself.
+    ``owns`` names the tables this stream writes by batch id; they are
+    claimed for this stream's checkpoint on the first batch, so a second
+    stream cannot write into them with batch ids of its own. An exception
+    raised by the handler is re-raised here as itself.
     """
     failure = _Failure()
+    claimed: list[bool] = []
 
     def call(batch_df: DataFrame, batch_id: int) -> None:
         try:
+            if owns and not claimed:
+                spark = batch_df.sparkSession
+                owner = tables.stream_id(spark, checkpoint)
+                for path in owns:
+                    if tables.read_meta(spark, path) is not None and owner:
+                        tables.claim(spark, path, owner)
+                claimed.append(True)
             handler(batch_df, batch_id)
         except BaseException as exc:
             failure.error = exc
@@ -143,7 +154,7 @@ def run_checked_stream(
         finally:
             flagged.unpersist()
 
-    run_foreach_batch(stream_df, checkpoint, handle)
+    run_foreach_batch(stream_df, checkpoint, handle, owns=[p for p in (table, metrics_table, quarantine_table) if p])
 
 
 def cumulative_metrics(spark: SparkSession, metrics_table: str) -> DataFrame:

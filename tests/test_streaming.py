@@ -257,3 +257,35 @@ def test_incremental_summaries_equal_a_full_recompute(spark, tmp_dir):
             fh.write(text)
         top = baby_names.update(spark, names, nlayout, year_bound=F.lit(2024))
     assert sorted(map(tuple, top.collect()), key=repr) == sorted([("ADA", 17), ("BO", 12), (None, 5), ("Ada", 1)], key=repr)
+
+
+def test_a_second_stream_cannot_write_into_a_claimed_table(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    layout = Layout(os.path.join(tmp_dir, "out"))
+    _write_json(src, "a.json", FILE_1)
+    clickstream.update(spark, src, layout)
+    clickstream.update(spark, src, layout)  # the same stream resuming is fine
+    raw = tables.read_stream(spark, layout.table("clickstream_raw"))
+    with pytest.raises(tables.OwnedByAnotherStream):
+        from sluice.streaming.checked import run_checked_stream
+
+        run_checked_stream(
+            clickstream.prepare(raw),
+            clickstream.RULES,
+            table=layout.table("clickstream_prepared"),
+            checkpoint=os.path.join(tmp_dir, "another_checkpoint"),
+            dataset=clickstream.DATASET,
+            metrics_table=layout.metrics(clickstream.DATASET),
+        )
+
+
+def test_an_append_table_refuses_a_second_checkpoint(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    layout = Layout(os.path.join(tmp_dir, "out"))
+    _write_json(src, "a.json", FILE_1)
+    path = clickstream.ingest_raw(spark, src, layout)
+    clickstream.ingest_raw(spark, src, layout)
+    stream = files.read_files(spark, src, files.JSON, schema_file=layout.file(clickstream.SCHEMA_FILE))
+    with pytest.raises(tables.OwnedByAnotherStream):
+        tables.append_stream(stream, path, os.path.join(tmp_dir, "another_checkpoint"))
+    assert tables.read_snapshot(spark, path).count() == 3
