@@ -145,9 +145,6 @@ class CheckedBatch:
     output: DataFrame
     metrics: DataFrame
 
-    def metric_rows(self) -> list:
-        return self.metrics.collect()
-
 
 def fail_on_violations(metrics_rows: Sequence, rules: Sequence[Rule], dataset: str) -> None:
     fail_names = {r.name for r in rules if r.action == FAIL}

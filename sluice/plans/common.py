@@ -39,9 +39,6 @@ class Layout:
     def file(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, spark: SparkSession, name: str) -> bool:
-        return storage.exists(spark, self.table(name))
-
 
 def record_metrics(layout: Layout, dataset: str, metrics: DataFrame) -> DataFrame:
     """Store the rule counts of a batch run as the latest counts of ``dataset``."""
