@@ -20,7 +20,7 @@ from .common import NOT_SPACE, join_light, read, stored, words
 MAX_FALSE_REJECTION = 0.02
 # ... with this probability of being wrong about any cutoff.
 ERROR = 0.05
-# Words in a window that is looked for again in the same text.
+# Words in a window that is looked for again in the same text, a power of two.
 WINDOW = 8
 
 # Signals, all larger in worse texts, and the cutoffs tried for each.
@@ -28,7 +28,7 @@ CUTOFFS = {
     "symbols_per_word": (0.1, 0.2, 0.5, 1.0),
     "repeated_words": (0.1, 0.2),
     "duplicate_lines": (0.2, 0.3, 0.5),
-    "lone_marks": (0.1, 0.2, 0.4),
+    "exclamations": (0.1, 0.5, 1.0),
     "upper_case": (0.3, 0.5, 0.8),
     "long_words": (10.0, 12.0, 15.0),
 }
@@ -54,14 +54,16 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds the struct ``counts`` of whole-text counts; null is a text without words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(NOT_SPACE))
-    hashes = F.transform("word_list", lambda w: F.xxhash64(w))
-    windows = F.when(F.size("word_hashes") >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size("word_hashes") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("word_hashes", i, WINDOW))
-    )).otherwise(F.array().cast("array<long>"))
+    # Hashes of 1, 2, 4 and then 8 words in a row, each from two of the size before.
+    pair = lambda hashes, step: F.slice(
+        F.zip_with(hashes, F.slice(hashes, step + 1, F.size("word_list")), lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(hashes) - step, F.lit(0))
+    )
     counted = (
         docs.withColumn("word_list", words(F.col(text_col)))
-        .withColumn("word_hashes", hashes)
-        .withColumn("window_hashes", windows)
+        .withColumn("window_1", F.transform("word_list", lambda w: F.xxhash64(w)))
+        .withColumn("window_2", pair(F.col("window_1"), 1))
+        .withColumn("window_4", pair(F.col("window_2"), 2))
+        .withColumn("window_8", pair(F.col("window_4"), 4))
         .withColumn("line_list", lines)
     )
     counts = F.struct(
@@ -69,13 +71,13 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.length(F.array_join("word_list", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("line_list") - F.size(F.array_distinct("line_list"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size(F.array_distinct("window_hashes")) < F.size("window_hashes"), _repeated(F.col("window_hashes")))
+        F.when(F.size(F.array_distinct("window_8")) < F.size("window_8"), _repeated(F.col("window_8")))
         .otherwise(0).cast("long").alias("n_repeat_words"),
         F.size("line_list").cast("long").alias("n_lines"),
         F.regexp_count(text, F.lit(r"[A-Z]")).cast("long").alias("n_upper"),
-        F.regexp_count(text, F.lit(r"[|!?]{2,}|(?<![^ \n])[|](?![^ \n])")).cast("long").alias("n_marks"),
+        (F.length(text) - F.length(F.replace(text, F.lit("!!")))).cast("long").alias("n_shouts"),
     )
-    return counted.withColumn("counts", counts).drop("word_list", "word_hashes", "window_hashes", "line_list")
+    return counted.withColumn("counts", counts).drop("word_list", "window_1", "window_2", "window_4", "window_8", "line_list")
 
 
 def base_failed(counts: Column) -> Column:
@@ -90,7 +92,7 @@ def signals(counts: Column) -> Column:
         F.lit("symbols_per_word"), of("n_symbols", "n_words"),
         F.lit("repeated_words"), of("n_repeat_words", "n_words"),
         F.lit("duplicate_lines"), of("n_dup_lines", "n_lines"),
-        F.lit("lone_marks"), of("n_marks", "n_words"),
+        F.lit("exclamations"), of("n_shouts", "n_words"),
         F.lit("upper_case"), of("n_upper", "word_chars"),
         F.lit("long_words"), of("word_chars", "n_words"),
     )
