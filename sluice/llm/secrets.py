@@ -36,7 +36,7 @@ ENCODINGS = (
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=", 0.06),
 )
 # Structured strings change between digits, capitals and small letters at most so often, and their neighbours correlate at least so much.
-CHANGES, CORRELATION = 0.2, 0.4
+CHANGES, CORRELATION = 0.2, 0.5
 # Share of the reported random strings that may be false, and the grid on which limits are set.
 FALSE_SHARE = 0.1
 GRID = 1000

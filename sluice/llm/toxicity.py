@@ -21,41 +21,51 @@ from pyspark.sql import functions as F
 
 from .common import read, stored
 
-# Lexicon voters, and word beginnings dealt out to them.
+# Lexicon voters, and word beginnings shared out among them.
 LEXICONS, STEMS = 12, 96
 # A beginning is in a lexicon if it is in this share of the toxic training texts, and this share of texts with it is toxic.
-MIN_SUPPORT, MIN_PRECISION = 0.01, 0.9
-STEM_LENGTHS = (4, 5, 6)
-# Labelled documents that the lexicons and the classifier are learned from, at most (about).
-MAX_LABELLED = 20_000
-FEATURES, FEATURE_CHARS = 2**18, 5
+MIN_SUPPORT, MIN_PRECISION = 0.02, 0.9
+STEM_LENGTHS = (4, 5, 7)
+# A given label counts as one more vote, right with this chance.
+LABEL_ACCURACY = 0.99
+# Labelled documents that lexicons and classifier are fitted on, at most (about).
+MAX_TRAINING = 20_000
+FEATURES, FEATURE_LENGTHS = 2**17, (4, 7)
 THRESHOLD = 0.3
 
 SHOUTING = re.compile(r"\b[A-Z]{4,}\b[^a-z]*\b[A-Z]{4,}\b")
 EXCLAIMING = re.compile(r"[!?]{2,}")
 
 
-def word_starts(text: Column, chars: int = FEATURE_CHARS) -> Column:
-    """The distinct beginnings of a text's words in lower case, of ``chars`` letters at most."""
+def word_starts(text: Column, lengths: tuple[int, ...] = FEATURE_LENGTHS) -> Column:
+    """The distinct beginnings of a text's words in lower case, cut to each of the lengths; shorter words are whole."""
     letters = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), "")
-    return F.array_distinct(F.transform(letters, lambda w: F.substring(w, 1, chars)))
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(letters), lambda w: F.array(*[F.substring(w, 1, n) for n in lengths]))))
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Word beginnings typical of toxic texts, the most frequent first, from rows of ``text`` and ``toxic``; equal texts count once."""
+    """Word beginnings typical of toxic texts, the most reliable first, from rows of ``text`` and ``toxic``.
+
+    Equal texts count once. Of beginnings that contain each other the shortest is taken.
+    """
     texts = stored(labelled.groupBy(F.xxhash64("text").alias("digest")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")))
     toxic = texts.filter("toxic = 1").count()
-    stems = F.array_distinct(F.flatten(F.array(*[F.filter(word_starts(F.col("text"), n), lambda w: F.length(w) >= 4) for n in STEM_LENGTHS])))
+    stems = F.filter(word_starts(F.col("text"), STEM_LENGTHS), lambda w: F.length(w) >= min(STEM_LENGTHS))
     found = (
         texts.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("hits"), F.count("*").alias("texts"))
         .filter((F.col("hits") >= max(3, MIN_SUPPORT * toxic)) & (F.col("hits") >= MIN_PRECISION * F.col("texts")))
-        .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(STEMS)
+        .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(4 * STEMS).collect()
     )
-    return [r["stem"] for r in found.collect()]
+    stems = {r["stem"] for r in found}
+    short = [r for r in found if not any(r["stem"][:n] in stems for n in range(1, len(r["stem"])))][:STEMS]
+    return [r["stem"] for r in sorted(short, key=lambda r: (-round(r["hits"] / r["texts"], 1), -r["hits"]))]
 
 
 def with_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
-    """Adds ``votes``: a bit for each voter that calls the text toxic, first the lexicons, then the patterns."""
+    """Adds ``votes``: a bit for each voter that calls the text toxic, first the lexicons, then the patterns.
+
+    Each lexicon holds beginnings of like reliability.
+    """
 
     @F.pandas_udf("int")
     def votes(texts: pd.Series) -> pd.Series:
@@ -63,7 +73,7 @@ def with_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
 
         finder = ahocorasick.Automaton()
         for i, stem in enumerate(lexicon):
-            finder.add_word(stem, (len(stem), 1 << i % LEXICONS))
+            finder.add_word(stem, (len(stem), 1 << i * LEXICONS // len(lexicon)))
         finder.make_automaton()
 
         def vote(text: str | None) -> int:
@@ -100,14 +110,16 @@ def dependencies(single: np.ndarray, joint: np.ndarray, share: np.ndarray, least
     return edges
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, toxic_share: float, rounds: int = 50) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, toxic_share: float, known: np.ndarray | None = None, rounds: int = 50) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """Posterior chance of toxicity for each vote pattern, each voter's vote chance by class, and the dependent pairs.
 
     ``votes`` has a row of 0 and 1 per pattern and ``counts`` its number of
-    texts. Expectation maximisation; starts from what the lexicons say.
+    texts. Expectation maximisation; starts from what the lexicons say. Where
+    ``known`` is 0 or 1 rather than -1, the texts' label is given.
     """
     v, n = votes.astype(float), counts.astype(float)
-    posterior = np.where(votes[:, :LEXICONS].any(axis=1), 0.9, toxic_share / 10)
+    fixed = lambda p: p if known is None else np.where(known < 0, p, known)
+    posterior = fixed(np.where(votes[:, :LEXICONS].any(axis=1), 0.9, toxic_share / 10))
     share = np.array([1 - toxic_share, toxic_share])
     single, edges = np.zeros((2, v.shape[1])), []
     for _ in range(rounds):
@@ -126,11 +138,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, toxic_share: float, r
                 table = np.array([[1 - a - b + both, b - both], [a - both, both]])
                 log += np.log(np.clip(table[votes[:, j], votes[:, k]], 1e-9, 1)) - np.log(chance[:, j] * chance[:, k])
             logs.append(log)
-        new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
+        likely = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
+        new = fixed(likely)
         if np.abs(new - posterior).max() < 1e-6:
             break
         posterior = new
-    return posterior, single, edges
+    return likely, single, edges
 
 
 def held_out(id_col: Column) -> Column:
@@ -138,38 +151,46 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit(""))) % 4 == 2
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows at most, by a hash of ``doc_id``: always the same ones."""
+    part = min(1.0, size / max(1, rows.count()))
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``doc_id`` and ``text``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Of larger label tables a fixed
-    sample of about ``max_labelled`` is used. A null text is empty. Without any
-    label of either class nothing can be learned and all scores are 0.
+    ``labels`` has ``doc_id`` and ``toxic``. Lexicons and classifier are fitted
+    on fixed samples of about ``max_training`` documents; votes are counted over
+    all. A null text is empty. Without labels of both classes nothing can be
+    learned and all scores are 0.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     usable = labels.filter("toxic is not null").filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    part = min(1.0, max_labelled / max(1, usable.count()))
-    sampled = lambda rows: rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    chosen = stored(sampled(usable))
-    toxic_share = chosen.agg(F.avg("toxic")).first()[0]
-    out = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    labelled = stored(docs.join(F.broadcast(stored(sample(usable, max_training))), "doc_id"))  # the sample is of bounded size
+    toxic_share = labelled.agg(F.avg("toxic")).first()[0]
     if not toxic_share or toxic_share == 1:
-        return out.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return docs.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
-    training = stored(sampled(docs).join(F.broadcast(chosen), "doc_id"))  # the sample is of bounded size
-    lexicon = learn_lexicon(training)
+    lexicon = learn_lexicon(labelled)
     # There are at most 2^14 vote patterns, whatever the number of texts.
-    patterns = with_votes(docs, lexicon).groupBy("votes").agg(F.count("*").alias("n")).toPandas()
+    labelled = stored(with_votes(labelled, lexicon))
+    seen = with_votes(docs, lexicon).select("votes", F.lit(-1).alias("toxic")).union(labelled.select("votes", "toxic"))
+    patterns = seen.groupBy("votes", "toxic").agg(F.count("*").alias("n")).toPandas()
     bits = (patterns["votes"].to_numpy()[:, None] >> np.arange(LEXICONS + 2)) & 1
-    posterior, _, _ = fit_label_model(bits, patterns["n"].to_numpy(), toxic_share)
-    likely = docs.sparkSession.createDataFrame([(int(v), float(p)) for v, p in zip(patterns["votes"], posterior)], "votes int, p double")
+    posterior, _, _ = fit_label_model(bits, patterns["n"].to_numpy(), toxic_share, patterns["toxic"].to_numpy())
+    likely = {int(v): float(p) for v, p in zip(patterns["votes"], posterior)}
+    likely = docs.sparkSession.createDataFrame(list(likely.items()), "votes int, voted double")
 
     features = HashingTF(inputCol="starts", outputCol="features", numFeatures=FEATURES, binary=True)
     soft = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
-    examples = with_votes(training, lexicon).join(F.broadcast(likely), "votes").select(word_starts(F.col("text")).alias("starts"), soft.alias("e"))
+    odds = F.col("voted") / (1 - F.col("voted") + 1e-9) * F.pow(F.lit(LABEL_ACCURACY / (1 - LABEL_ACCURACY)), 2 * F.col("toxic") - 1)
+    posteriors = labelled.join(F.broadcast(likely), "votes").withColumn("p", odds / (1 + odds))
+    examples = posteriors.select(word_starts(F.col("text")).alias("starts"), soft.alias("e"))
     examples = features.transform(examples.select("starts", "e.*").filter("weight > 0.001")).select("features", "label", "weight").persist()
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, standardization=False).fit(examples)
     examples.unpersist()
-    scored = model.transform(features.transform(out.withColumn("starts", word_starts(F.col("text")))))
+    scored = model.transform(features.transform(docs.withColumn("starts", word_starts(F.col("text")))))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

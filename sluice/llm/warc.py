@@ -101,12 +101,13 @@ def _verify(file: pd.DataFrame) -> pd.DataFrame:
     """The chain of records in one file: for each piece, the offset of the record it belongs to."""
     file = file.sort_values(["split", "place"], ignore_index=True)
     ends = np.cumsum(file["size"].to_numpy() + len(MAGIC))  # where the magic after each piece ends
-    starts = np.concatenate([[0], ends[:-1]]) - len(MAGIC)  # offset of the magic before it
+    edges = np.concatenate([[0], ends]) - len(MAGIC)  # where the magic before each piece begins, and the end of the file
+    starts = edges[:-1]
     claims = file["claims"].fillna(0).to_numpy(np.int64)
     n = len(file)
-    successor = np.searchsorted(starts, starts + claims)
-    successor[(claims == 0) | (np.append(starts, -1)[successor] != starts + claims)] = n  # no record begins there: the chain ends
-    successor = np.append(successor, n)
+    successor = np.searchsorted(edges, starts + claims)
+    sound = (claims > 0) & (np.append(edges, -1)[successor] == starts + claims)  # it ends where another record or the file does
+    successor = np.append(np.where(sound, successor, n), n)
     reached = np.zeros(n + 1, bool)
     reached[1 if n > 1 else n] = starts[:2][-1] == 0  # the first record, if the file begins with one
     while True:
@@ -115,6 +116,7 @@ def _verify(file: pd.DataFrame) -> pd.DataFrame:
         if (new[:n] == reached[:n]).all():
             break
         reached, successor = new, successor[successor]
+    reached[:n] &= sound
     owner = np.maximum.accumulate(np.where(reached[:n], starts, -1))
     inside = (owner >= 0) & (starts < owner + np.where(reached[:n], claims, 0)[np.searchsorted(starts, owner)])
     return file.assign(offset=starts, record=np.where(inside, owner, -1))[["file", "split", "place", "offset", "record"]]
@@ -126,7 +128,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = False) ->
     Returns ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``,
     ``payload_bytes``, ``payload_digest`` (SHA-1 of the payload stored in the
     record) and, if asked for, ``payload``. What follows a broken record is
-    left out, as its place cannot be verified.
+    left out with it, as its place cannot be verified.
     """
     pieces = proposed(spark, path, with_payload)
     if not with_payload:
