@@ -35,9 +35,6 @@ METRICS_SCHEMA = T.StructType(
     ]
 )
 
-# Largest rule table accepted by ``rules_from_table``; rules are configuration, not data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,11 +89,8 @@ def rules_from_table(rules_df: DataFrame, tags: str | Sequence[str], action: str
         rules_df.filter(F.col("tag").isin(tags))
         .select("name", "constraint", "tag")
         .orderBy("name")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules selected")
     return as_rules(Rule(r["name"], r["constraint"], action, r["tag"]) for r in rows)
 
 
@@ -106,12 +100,17 @@ def with_rule_flags(df: DataFrame, rules: Sequence[Rule], prefix: str = "__ok_")
         return df.withColumns({prefix + r.name: r.condition() for r in rules})
 
 
+def flag(name: str, prefix: str = "__ok_") -> Column:
+    """The flag column of a rule; its name may hold dots or backticks."""
+    return F.col("`" + (prefix + name).replace("`", "``") + "`")
+
+
 def failed_rules_column(rules: Sequence[Rule], prefix: str = "__ok_") -> Column:
     """Names of the rules a flagged row fails, in rule order; empty when none."""
     if not rules:
         return F.array().cast("array<string>")
     return F.filter(
-        F.array(*[F.when(~F.col(prefix + r.name), F.lit(r.name)) for r in rules]),
+        F.array(*[F.when(~flag(r.name, prefix), F.lit(r.name)) for r in rules]),
         lambda x: x.isNotNull(),
     )
 
@@ -124,7 +123,7 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFram
     flagged = with_rule_flags(df.select(*[F.col(c) for c in df.columns]), rules)
     counts = flagged.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col("__ok_" + r.name)).alias("__p" + str(i)) for i, r in enumerate(rules)],
+        *[F.count_if(flag(r.name)).alias("__p" + str(i)) for i, r in enumerate(rules)],
     )
     entries = [
         F.struct(
@@ -200,12 +199,12 @@ def expect_grouped(df: DataFrame, rules, dataset: str, keys, aggregates, action:
     keep = F.lit(True)
     for r in rules:
         if r.action == DROP:
-            keep = keep & F.col("__ok_" + r.name)
+            keep = keep & flag(r.name)
     grouped = flagged.groupBy(*keys).agg(
         *aggregates(keep),
         F.count(F.lit(1)).alias("__rows"),
         F.count_if(keep).alias("__kept"),
-        *[F.count_if(F.col("__ok_" + r.name)).alias(f"__p{i}") for i, r in enumerate(rules)],
+        *[F.count_if(flag(r.name)).alias(f"__p{i}") for i, r in enumerate(rules)],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     totals = grouped.agg(
         F.sum("__rows").alias("rows"), *[F.sum(f"__p{i}").alias(f"p{i}") for i in range(len(rules))]

@@ -34,8 +34,8 @@ QUARANTINE_RULES = tuple(q.Rule(r.name, r.constraint, q.WARN) for r in RULES)
 # Page whose referrers the summary lists, and how many rows it keeps.
 PAGE = "Cedar_Engine"
 K = 10
-RAW_COMMENT = "The raw clickstream, ingested from JSON files."
-PREPARED_COMMENT = "Clickstream data cleaned and prepared for analysis."
+RAW_COMMENT = "Every line of the delivered JSON files, all fields as text."
+PREPARED_COMMENT = "Clicks from one page to another, typed; each row has a positive count."
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def publish_top_referrers(spark: SparkSession, layout: Layout, page: str = PAGE,
     if prev is not None:
         candidates = _top_referrer_rows(prev.unionByName(candidates), k)
     return tables.write_compacted(
-        candidates.coalesce(1), layout.table("top_referrers"), ids, comment=f"Top pages linking to {page}.", params={"page": page, "k": k}
+        candidates.coalesce(1), layout.table("top_referrers"), ids, comment=f"Largest click counts that lead to {page}, by referrer.", params={"page": page, "k": k}
     )
 
 

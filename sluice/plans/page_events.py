@@ -156,7 +156,7 @@ def rule_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = page_rules(spark, source_dir)
     flagged = q.with_rule_flags(_events(spark, source_dir), rules)
     per_day = flagged.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col("__ok_" + r.name)).alias(f"__p{i}") for i, r in enumerate(rules)]
+        F.count(F.lit(1)).alias("__rows"), *[F.count_if(q.flag(r.name)).alias(f"__p{i}") for i, r in enumerate(rules)]
     )
     entries = [
         F.struct(

@@ -33,13 +33,19 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path in its file system, the same from every working directory."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jpath).toString()
+
+
 def source_root(spark: SparkSession, source_dir: str, *, fresh: bool = False) -> str:
     """Folder holding the tables a job derives from ``source_dir``.
 
     The same source maps to the same folder, so reruns are incremental. With
     ``fresh`` the job gets a folder of its own, as a first run would.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, source_dir).encode()).hexdigest()[:12]
     base = re.sub(r"[^A-Za-z0-9._-]+", "_", os.path.basename(source_dir.rstrip("/"))) or "source"
     name = f"{base}-{digest}"
     if fresh:

@@ -24,8 +24,8 @@ from . import storage
 
 JSON = "json"
 CSV = "csv"
-# Files per micro-batch unless a caller says otherwise: bounds what one batch caches and writes.
-MAX_FILES_PER_TRIGGER = 1000
+# Spark ignores files older than a week by default; a delivered file counts whatever its date.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 class NoSchemaError(ValueError):
@@ -37,22 +37,18 @@ def _reader_options(fmt: str) -> dict[str, str]:
     if fmt == JSON:
         opts["primitivesAsString"] = "true"
     elif fmt == CSV:
-        opts.update({"header": "true", "inferSchema": "false", "multiLine": "false"})
+        opts.update({"header": "true", "inferSchema": "false", "multiLine": "false", "escape": '"'})
     else:
         raise ValueError(f"unsupported file format {fmt!r}")
     return opts
 
 
-def infer_schema(spark: SparkSession, path: str, fmt: str, *, sampling_ratio: float = 1.0) -> T.StructType:
+def infer_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
     """Infer a schema from the files under ``path``; all scalars come out as strings.
 
-    By default every record is read, so a field present in only some files
-    is found. For a very large first load ``sampling_ratio`` reads a fraction
-    of the JSON records instead, at the risk of missing rare fields.
+    Every record is read, so a field present in only some files is found.
     """
     opts = _reader_options(fmt)
-    if fmt == JSON and sampling_ratio < 1.0:
-        opts["samplingRatio"] = str(sampling_ratio)
     try:
         df = spark.read.options(**opts).format(fmt).load(path)
     except AnalysisException as exc:
@@ -64,14 +60,14 @@ def infer_schema(spark: SparkSession, path: str, fmt: str, *, sampling_ratio: fl
 
 
 def stored_schema(
-    spark: SparkSession, path: str, fmt: str, schema_file: str, schema: T.StructType | None = None, *, sampling_ratio: float = 1.0
+    spark: SparkSession, path: str, fmt: str, schema_file: str, schema: T.StructType | None = None
 ) -> T.StructType:
     """The schema kept in ``schema_file``; inferred and stored on first use."""
     text = storage.read_text(spark, schema_file)
     if text:
         return T.StructType.fromJson(json.loads(text))
     if schema is None:
-        schema = infer_schema(spark, path, fmt, sampling_ratio=sampling_ratio)
+        schema = infer_schema(spark, path, fmt)
     storage.write_text(spark, schema_file, schema.json())
     return schema
 
@@ -81,6 +77,11 @@ def schema_fields(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def stream_options(max_files_per_trigger: int | None = None) -> dict[str, str]:
+    """Options every file stream is read with."""
+    return ANY_AGE | ({"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {})
+
+
 def read_files(
     spark: SparkSession,
     path: str,
@@ -89,15 +90,20 @@ def read_files(
     schema: T.StructType | None = None,
     schema_file: str | None = None,
     max_files_per_trigger: int | None = None,
-    sampling_ratio: float = 1.0,
 ) -> DataFrame:
-    """A stream of the records in the JSON or CSV files under ``path``."""
+    """A stream of the records in the JSON or CSV files under ``path``.
+
+    A run reads all new files as one micro-batch, so that what it publishes
+    appears as a whole or not at all; ``max_files_per_trigger`` splits it. A CSV
+    file whose header differs from the stored schema stops the stream.
+    """
     if schema_file is not None:
-        schema = stored_schema(spark, path, fmt, schema_file, schema, sampling_ratio=sampling_ratio)
+        schema = stored_schema(spark, path, fmt, schema_file, schema)
     elif schema is None:
-        schema = infer_schema(spark, path, fmt, sampling_ratio=sampling_ratio)
-    reader = spark.readStream.options(**_reader_options(fmt)).schema(schema)
-    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+        schema = infer_schema(spark, path, fmt)
+    reader = spark.readStream.options(**_reader_options(fmt), **stream_options(max_files_per_trigger)).schema(schema)
+    if fmt == CSV:
+        reader = reader.option("enforceSchema", "false")
     return reader.format(fmt).load(path)
 
 
@@ -105,7 +111,7 @@ def table_as_stream(spark: SparkSession, folder: str, table: str, *, max_files_p
     """A stream over the Parquet table ``folder/table.parquet``, a folder of part files or a single file."""
     path = f"{folder}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+    reader = spark.readStream.schema(schema).options(**stream_options(max_files_per_trigger))
     if storage.is_dir(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     # A single file cannot be a stream source itself: watch its folder for that one name.

@@ -22,9 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from . import storage
-
-# Files per micro-batch when a stream reads an append table, unless the caller says otherwise.
-MAX_FILES_PER_TRIGGER = 1000
+from .files import stream_options
 
 APPEND = "append"
 BATCHES = "batches"
@@ -106,10 +104,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*[f"{path}/{folders[i]}" for i in sorted(folders)])
     if kind == VERSIONS:
-        done = _versions(spark, path, finished=True)
-        if not done:
+        version = current_version(spark, path)
+        if version is None:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{path}/{done[-1]}")
+        return spark.read.schema(schema).parquet(f"{path}/{version}")
     raise ValueError(f"unknown table kind {kind!r} at {path}")
 
 
@@ -119,7 +117,7 @@ def read_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int |
     if meta is None or meta["kind"] != APPEND:
         raise ValueError(f"{path} is not an append table")
     reader = spark.readStream.schema(T.StructType.fromJson(meta["schema"]))
-    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+    reader = reader.options(**stream_options(max_files_per_trigger))
     return reader.parquet(path)
 
 
@@ -172,7 +170,11 @@ def declare_batches(spark: SparkSession, path: str, schema: T.StructType, commen
 
 
 def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra) -> DataFrame:
-    """Store ``df`` as the new complete version of a materialized view and return the stored rows."""
+    """Store ``df`` as the new complete version of a materialized view and return the stored rows.
+
+    The version counts once the table's metadata names it, together with
+    ``extra``: a job that stops before that leaves the previous version valid.
+    """
     spark = df.sparkSession
     existing = _versions(spark, path, finished=False)
     nxt = int(existing[-1][1:]) + 1 if existing else 1
@@ -185,12 +187,15 @@ def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra
         # The folder did not exist a moment ago, so whatever is there is this write's own leftover.
         storage.delete_own(spark, target)
         raise
-    write_meta(spark, path, VERSIONS, df.schema, comment, **extra)
+    write_meta(spark, path, VERSIONS, df.schema, comment, version=f"v{nxt:08d}", **extra)
     return read_snapshot(spark, path)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder name of the newest finished version of a materialized view, if any."""
+    """Folder name of the version of a materialized view that its metadata names, if any."""
+    named = (read_meta(spark, path) or {}).get("version")
+    if named:
+        return named
     done = _versions(spark, path, finished=True)
     return done[-1] if done else None
 
@@ -212,8 +217,7 @@ def compacted(spark: SparkSession, path: str) -> tuple[DataFrame | None, set[int
     version = current_version(spark, path)
     if version is None:
         return None, set()
-    included = storage.read_text(spark, f"{path}/{version}/_INCLUDED")
-    return read_snapshot(spark, path), set(json.loads(included)) if included else set()
+    return read_snapshot(spark, path), set((read_meta(spark, path) or {}).get("included", ()))
 
 
 def pending_batches(spark: SparkSession, batches_path: str, included: set[int]) -> list[int]:
@@ -225,10 +229,7 @@ def pending_batches(spark: SparkSession, batches_path: str, included: set[int])
 
 def write_compacted(df: DataFrame, path: str, included, *, comment: str | None = None, **extra) -> DataFrame:
     """Store ``df`` as the new version of a compacted table holding the batches ``included``."""
-    spark = df.sparkSession
-    stored = materialize(df, path, comment=comment, **extra)
-    storage.write_text(spark, f"{path}/{current_version(spark, path)}/_INCLUDED", json.dumps(sorted(included)))
-    return stored
+    return materialize(df, path, comment=comment, included=sorted(included), **extra)
 
 
 def incremental_source(spark: SparkSession, source: str, summary: str, params: dict) -> tuple[DataFrame | None, DataFrame, list[int]]:

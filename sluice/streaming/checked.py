@@ -79,7 +79,7 @@ def check_batch(batch_df: DataFrame, rules: Sequence[q.Rule], dataset: str, batc
     flagged = q.with_rule_flags(batch_df, rules).persist(StorageLevel.MEMORY_AND_DISK)
     counts = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("__ok_" + r.name)).alias(f"p{i}") for i, r in enumerate(rules)],
+        *[F.count_if(q.flag(r.name)).alias(f"p{i}") for i, r in enumerate(rules)],
     ).collect()[0]
     rows = [
         {
@@ -147,7 +147,7 @@ def run_checked_stream(
                 keep = F.lit(True)
                 for r in evaluated:
                     if r.action == q.DROP:
-                        keep = keep & F.col("__ok_" + r.name)
+                        keep = keep & q.flag(r.name)
                 tables.write_batch(flagged.filter(keep).select(*data_cols), table, batch_id)
             metrics = batch_df.sparkSession.createDataFrame(rows, BATCH_METRICS_SCHEMA)
             tables.write_batch(metrics.coalesce(1), metrics_table, batch_id)

@@ -137,3 +137,8 @@ def test_counts_cover_every_row_and_quarantine_partitions_input(spark, pairs):
     assert metrics["a_below_b"][0] == sum(1 for a, b in pairs if a is not None and b is not None and a < b)
     valid, bad = q.split_quarantine(q.quarantine(df, rules))
     assert sorted(map(tuple, valid.unionByName(bad.select("a", "b")).collect()), key=repr) == sorted(pairs, key=repr)
+
+
+def test_rule_names_may_hold_dots(spark):
+    rules = [q.Rule("orders.amount`s", "id > 1")]
+    assert [tuple(r)[1:] for r in q.rule_metrics(spark.range(4), rules, "t").collect()] == [("orders.amount`s", 2, 2)]

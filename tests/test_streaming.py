@@ -111,13 +111,16 @@ def test_materialized_view_survives_a_failed_refresh(spark, tmp_dir):
     assert tables.read_snapshot(spark, path).count() == 3
 
 
-# Made-up user change feed: the sample feed delivered as four CSV files of two rows.
+# A change feed made up for these tests, delivered as four CSV files.
+FEED_HEADER = "userId,name,city,operation,sequenceNum\n"
 FEED_FILES = [
-    "userId,name,city,operation,sequenceNum\n124,Raul,Oaxaca,INSERT,1\n123,Isabel,Monterrey,INSERT,1\n",
-    "userId,name,city,operation,sequenceNum\n125,Mercedes,Tijuana,INSERT,2\n126,Lily,Cancun,INSERT,2\n",
-    "userId,name,city,operation,sequenceNum\n123,,,DELETE,6\n125,Mercedes,Guadalajara,UPDATE,6\n",
-    "userId,name,city,operation,sequenceNum\n125,Mercedes,Mexicali,UPDATE,5\n123,Isabel,Chihuahua,UPDATE,5\n",
+    FEED_HEADER + '7,"Bo ""Bear""",Oslo,INSERT,20\n8,Kim,"Rome, IT",INSERT,21\n9,Uma,Nice,INSERT,22\n',
+    FEED_HEADER + "8,Kim,Bari,UPDATE,25\n",
+    FEED_HEADER + "9,,,DELETE,27\n7,\"Bo \"\"Bear\"\"\",Bonn,UPDATE,26\n",
+    FEED_HEADER + "9,Uma,Metz,UPDATE,24\n10,Li,Graz,INSERT,23\n",
 ]
+FEED_CURRENT = [(7, 'Bo "Bear"', "Bonn"), (8, "Kim", "Bari"), (10, "Li", "Graz")]
+FEED_VERSIONS = 7
 
 
 def test_streamed_targets_equal_the_one_shot_tables(spark, tmp_dir):
@@ -135,9 +138,9 @@ def test_streamed_targets_equal_the_one_shot_tables(spark, tmp_dir):
     users.update_from_files(spark, src, layout, max_files_per_trigger=1)
     assert tables.read_snapshot(spark, layout.table("users_cdc_raw")).count() == 8
     scd1 = sorted(map(tuple, users.target(spark, layout, 1).collect()))
-    assert scd1 == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+    assert scd1 == FEED_CURRENT
     scd2 = sorted(map(tuple, users.target(spark, layout, 2).collect()), key=repr)
-    assert len(scd2) == 7 and (123, "Isabel", "Chihuahua", 5, 6) in scd2
+    assert len(scd2) == FEED_VERSIONS and (9, "Uma", "Metz", 24, 27) in scd2 and (8, "Kim", "Rome, IT", 21, 25) in scd2
 
 
 @pytest.mark.parametrize("compact_every", [1, 3, 100])
@@ -161,9 +164,9 @@ def test_compaction_never_changes_the_targets(spark, tmp_dir, compact_every):
             compact_every=compact_every,
         )
     scd1 = sorted(map(tuple, stream_cdc.read_target(spark, layout.table("t1"), users.USERS_FEED, 1).collect()))
-    assert scd1 == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+    assert scd1 == FEED_CURRENT
     scd2 = stream_cdc.read_target(spark, layout.table("t2"), users.USERS_FEED_NO_TRUNCATES, 2)
-    assert scd2.count() == 7
+    assert scd2.count() == FEED_VERSIONS
 
 
 def test_batches_are_written_once_and_partial_folders_left_alone(spark, tmp_dir):
@@ -289,3 +292,47 @@ def test_an_append_table_refuses_a_second_checkpoint(spark, tmp_dir):
     with pytest.raises(tables.OwnedByAnotherStream):
         tables.append_stream(stream, path, os.path.join(tmp_dir, "another_checkpoint"))
     assert tables.read_snapshot(spark, path).count() == 3
+
+
+def test_a_new_file_with_an_old_date_is_read(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "feed"), Layout(os.path.join(tmp_dir, "out"))
+    os.makedirs(src)
+    for i, age in ((0, 0), (1, 400 * 86_400)):
+        with open(os.path.join(src, f"batch_{i}.csv"), "w") as fh:
+            fh.write(FEED_FILES[i])
+        stamp = os.path.getmtime(fh.name) - age
+        os.utime(fh.name, (stamp, stamp))
+        raw = users.ingest_feed(spark, src, out)
+    assert tables.read_snapshot(spark, raw).count() == 4
+
+
+def test_a_reordered_header_stops_the_stream(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "feed"), Layout(os.path.join(tmp_dir, "out"))
+    os.makedirs(src)
+    for i, text in enumerate([FEED_FILES[0], "userId,city,name,operation,sequenceNum\n8,Bari,Kim,UPDATE,25\n"]):
+        with open(os.path.join(src, f"batch_{i}.csv"), "w") as fh:
+            fh.write(text)
+        if i == 0:
+            users.ingest_feed(spark, src, out)
+    with pytest.raises(Exception, match="reading file"):
+        users.ingest_feed(spark, src, out)
+
+
+def test_a_summary_stopped_before_its_commit_is_not_counted_twice(spark, tmp_dir, monkeypatch):
+    source, summary = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "sums")
+
+    def refresh():
+        prev, new, ids = tables.incremental_source(spark, source, summary, {})
+        rows = new if prev is None else prev.unionByName(new)
+        tables.write_compacted(rows.agg(F.sum("id").alias("id")), summary, ids)
+
+    tables.write_batch(spark.range(1, 5), source, 0)
+    refresh()
+    tables.write_batch(spark.range(5, 6), source, 1)
+    with monkeypatch.context() as m:
+        m.setattr(tables, "write_meta", lambda *a, **k: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            refresh()
+    assert tables.read_snapshot(spark, summary).first()[0] == 10
+    refresh()
+    assert tables.read_snapshot(spark, summary).first()[0] == 15
