@@ -9,21 +9,25 @@ prefix before it. The ids are then read back from the end of the word.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
-from itertools import chain
 import re
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .common import read
 
 SPACE = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
-# Words a worker remembers the ids of (some 150 MB), then it starts afresh.
-REMEMBERED = 600_000
+# Words a worker remembers the ids of (some 50 MB), then it starts afresh.
+REMEMBERED = 200_000
+# Texts whose ids are in memory at once.
+TEXTS = 200
 
 
 class PieceEncoder(dict):
@@ -111,7 +115,7 @@ class PieceEncoder(dict):
         """All ids of a whole text, the end id last."""
         if len(self) > REMEMBERED:
             self.clear()
-        if len(self.pairs) > 4 * REMEMBERED:
+        if len(self.pairs) > 2 * REMEMBERED:
             self.pairs.clear()
         words = self.cut.findall(self.library.normalize(text))
         return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), [self.library.eos_id()]), np.int32)
@@ -128,20 +132,25 @@ def model_bytes(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, text_col: str) -> Iterator[pa.RecordBatch]:
+    enc = encoder(model)
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(start, TEXTS)
+            ids = [enc.encode(t or "") for t in part.column(text_col).to_pylist()]
+            decoded = [enc.library.decode(i.tolist()) for i in ids]
+            columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
+
+
 def with_tokens(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Adds ``ids``, the token ids of the whole text with the end id last, and ``decoded``, the text they stand for.
 
     Null is encoded as the empty text. Columns of these names are replaced.
     """
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def tokens(texts: pd.Series) -> pd.DataFrame:
-        enc = encoder(model)
-        ids = [enc.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [enc.library.decode(i.tolist()) for i in ids]})
-
     plain = docs.drop("ids", "decoded")
-    return plain.withColumn("tokens", tokens(F.col(text_col))).select(*[f"`{c}`" for c in plain.columns], "tokens.*")
+    schema = T.StructType([*plain.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return plain.mapInArrow(partial(_encode_batches, model=model, text_col=text_col), schema)
 
 
 def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
