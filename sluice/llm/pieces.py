@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,28 @@ from .common import read
 
 SPACE = "▁"  # stands for a space in pieces
 MODEL = "piece_bpe_32k.model"
-# Words a worker remembers the ids of (some 50 MB), then it starts afresh.
-REMEMBERED = 200_000
+LETTER = "[A-Za-zÀ-ɏ]"
+OTHER = f"[^A-Za-zÀ-ɏ{SPACE}]"
+# Words a worker remembers the ids of (some 55 MB), then it starts afresh.
+REMEMBERED = 300_000
 # Texts whose ids are in memory at once.
 TEXTS = 200
 
 
+class Pairs(dict):
+    """Whether two tokens may stand side by side, by first id * number of ids + second id; a first id of -1 stands for none."""
+
+    def __init__(self, encoder: PieceEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, pair: int) -> bool:
+        first, second = divmod(pair, len(self.encoder.text_of))
+        self[pair] = fits = first < 0 or self.encoder.compatible(self.encoder.text_of[first], self.encoder.text_of[second])
+        return fits
+
+
 class PieceEncoder(dict):
-    """Encodes like the library's BPE model of the same file; as a dict it maps words met before to their ids."""
+    """Encodes like the library's BPE model of the same file; as a dict it maps words met before to their ids, as 32-bit numbers in bytes."""
 
     def __init__(self, model: bytes):
         import ahocorasick
@@ -40,21 +54,28 @@ class PieceEncoder(dict):
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in ids if sp.is_byte(i)}
-        self.text = {i: sp.id_to_piece(i) for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
-        self.scores = {p: sp.get_score(i) for i, p in self.text.items()}
+        self.text_of = [sp.id_to_piece(i) for i in ids]
+        text = {i: self.text_of[i] for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
+        self.scores = {p: sp.get_score(i) for i, p in text.items()}
         self.halves: dict[str, tuple[str, str]] = {}  # of each piece: what its last merge joined
         self.automaton = ahocorasick.Automaton()
-        for i, piece in self.text.items():
+        for i, piece in text.items():
             steps = self.merged(piece)
             if steps[-1] == [piece]:  # others are never the result of merging
                 self.automaton.add_word(piece, (len(piece), i))
                 if len(piece) > 1:
                     self.halves[piece] = tuple(steps[-2])
         self.automaton.make_automaton()
-        self.pairs: dict[int, bool] = {}
+        self.pairs = Pairs(self)
         # No piece has a space after another character, so a text can be cut before each run of spaces.
-        inner = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.scores)
-        self.cut = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+        # Where none joins a Latin letter to another character either, it is also cut between those.
+        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.scores):
+            parts = "(?s).+"
+        elif any(re.search(f"{LETTER}{OTHER}|{OTHER}{LETTER}", p) for p in self.scores):
+            parts = f"{SPACE}*[^{SPACE}]+|{SPACE}+$"
+        else:
+            parts = f"{SPACE}*(?:{LETTER}+|{OTHER}+)|{SPACE}+$"
+        self.cut = re.compile(parts)
 
     def merged(self, text: str) -> list[list[str]]:
         """All steps of merging by the rules: always the best-scored pair of neighbours, the first of equals."""
@@ -85,40 +106,32 @@ class PieceEncoder(dict):
                 following, b = (self.scores[b], 0), self.halves[b][0]
         return False
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        last: list[int | None] = [None] * (len(word) + 1)  # by prefix length: the last token; none after a character no piece holds
-        pairs = self.pairs
+    def __missing__(self, word: str) -> bytes:
+        last = [-1] * (len(word) + 1)  # by the prefix's last place: its last token; -1 before the word and after a character no piece holds
+        size, pairs = len(self.text_of), self.pairs
         for end, (n, piece) in self.automaton.iter(word):
-            end += 1
-            if last[end] is None:
-                before = last[end - n]
-                if before is not None:
-                    fits = pairs.get(before << 32 | piece)
-                    if fits is None:
-                        fits = pairs[before << 32 | piece] = self.compatible(self.text[before], self.text[piece])
-                    if not fits:
-                        continue
+            if last[end] < 0 and pairs[last[end - n] * size + piece]:
                 last[end] = piece
-        ids, end = [], len(word)
-        while end:
+        ids, end = [], len(word) - 1
+        while end >= 0:
             piece = last[end]
-            if piece is None:
-                end -= 1
+            if piece < 0:
                 ids += [self.bytes[b] for b in reversed(word[end].encode())]
+                end -= 1
             else:
                 ids.append(piece)
-                end -= len(self.text[piece])
-        self[word] = ids = tuple(reversed(ids))
-        return ids
+                end -= len(self.text_of[piece])
+        self[word] = found = array("i", reversed(ids)).tobytes()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a whole text, the end id last."""
         if len(self) > REMEMBERED:
             self.clear()
-        if len(self.pairs) > 2 * REMEMBERED:
+        if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         words = self.cut.findall(self.library.normalize(text))
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), [self.library.eos_id()]), np.int32)
+        return np.frombuffer(b"".join([*map(self.__getitem__, words), array("i", [self.library.eos_id()]).tobytes()]), np.int32)
 
 
 @lru_cache(maxsize=1)
