@@ -14,6 +14,7 @@ cleaned table (checked stream), cleaned table → summary (materialized view).
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,11 +125,11 @@ def stored_raw_schema(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.createDataFrame(files.schema_fields(schema), "column_name string, data_type string")
 
 
-def refresh_prepared(spark: SparkSession, raw_stream: DataFrame, layout: Layout) -> str:
-    """Clean new raw rows into the prepared table under the two rules."""
+def refresh_prepared(spark: SparkSession, raw_stream: DataFrame, layout: Layout, clean: Callable[[DataFrame], DataFrame] = prepare) -> str:
+    """Clean new raw rows into the prepared table under the two rules; ``clean`` declares the cleaning."""
     path = layout.table("clickstream_prepared")
     run_checked_stream(
-        prepare(raw_stream),
+        clean(raw_stream),
         RULES,
         table=path,
         checkpoint=layout.checkpoint("clickstream_prepared"),

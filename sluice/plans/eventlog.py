@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import EXPECTATION_ENTRY, json_array, json_double, json_text
+from ..functions.json import EXPECTATION_ENTRY, json_array, json_bigint, json_double, json_text
 from ..functions.casts import to_bigint
 from ..operators import quality as q
 from ..sources import tables
@@ -194,6 +194,23 @@ def expectation_failure_rates(log: DataFrame) -> DataFrame:
     return sums.withColumn("failure_rate", F.when(total > 0, F.col("failing_records") / total))
 
 
+
+def flow_rows_written(log: DataFrame) -> DataFrame:
+    """Rows written and dropped and rule counts of each flow in each update; a sum without any count is NULL."""
+    entries = json_array("details", "flow_progress.data_quality.expectations", EXPECTATION_ENTRY)
+
+    def over_entries(count: str) -> Column:
+        known = F.filter(F.transform(entries, lambda e: to_bigint(e[count])), lambda n: n.isNotNull())
+        return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast("bigint"), lambda total, n: total + n))
+
+    return _of_type(log, FLOW_PROGRESS).groupBy("origin.pipeline_id", "origin.update_id", "origin.flow_name").agg(
+        F.sum(json_bigint("details", "flow_progress.metrics.num_output_rows")).alias("rows_written"),
+        F.sum(json_bigint("details", "flow_progress.data_quality.dropped_records")).alias("dropped_records"),
+        F.sum(over_entries("passed_records")).alias("passing_records"),
+        F.sum(over_entries("failed_records")).alias("failing_records"),
+    )
+
+
 def event_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(
         F.col("origin.pipeline_id").alias("pipeline_id"), F.col("origin.update_id").alias("update_id"), "event_type"
@@ -292,13 +309,24 @@ def metrics_events(
 
 def append_metrics(log_table: str, metrics: DataFrame, *, pipeline_id: str, update_id: str, batch_id: int) -> DataFrame:
     """Append rule counts as events to a stored event log; a batch already appended adds nothing."""
-    spark = metrics.sparkSession
-    log = tables.read_snapshot(spark, log_table)
+    at = next_time(tables.read_snapshot(metrics.sparkSession, log_table))
+    return append_events(log_table, metrics_events(metrics, pipeline_id=pipeline_id, update_id=update_id, batch_id=batch_id, at=at))
+
+
+def next_time(log: DataFrame) -> Column:
+    """The present time, or a second after the log's newest event where that is later."""
     newest = log.select(F.max("timestamp")).scalar()
-    at = F.greatest(F.current_timestamp().cast(log.schema["timestamp"].dataType), newest + F.expr("INTERVAL 1 SECOND"))
-    events = metrics_events(metrics, pipeline_id=pipeline_id, update_id=update_id, batch_id=batch_id, at=at)
+    return F.greatest(F.current_timestamp().cast(log.schema["timestamp"].dataType), newest + F.expr("INTERVAL 1 SECOND"))
+
+
+def append_events(log_table: str, events: DataFrame) -> DataFrame:
+    """Append the few events of one update to a stored event log, without those whose id it has; returns the log."""
+    spark = events.sparkSession
+    log = tables.read_snapshot(spark, log_table)
     events = events.select(*[F.col(f.name).cast(f.dataType) for f in log.schema.fields])
-    batch = events.join(log.select("id"), "id", "left_anti").persist()
+    # The new ids go to the log, not the log's ids to a shuffle: an update has one event per dataset and flow.
+    known = log.select("id").join(F.broadcast(events.select("id")), "id", "left_semi")
+    batch = events.join(known, "id", "left_anti").persist()
     try:
         if batch.limit(1).count():
             tables.write_batch(batch, log_table, next_batch(spark, log_table))
@@ -642,3 +670,19 @@ SELECT dataset, expectation, count(DISTINCT update_id) AS updates,
 FROM ({EXPECTATION_ENTRIES_SQL})
 GROUP BY dataset, expectation
 """
+
+
+def log_flow_rows_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow_rows_written(read_log(spark, source_dir))
+
+
+FLOW_ROWS_WRITTEN_SQL = """
+WITH e AS (SELECT origin, CASE WHEN json_valid(details) THEN details END AS d FROM event_log WHERE event_type = 'flow_progress'),
+q AS (SELECT *, CAST(json_extract(d, '$.flow_progress.data_quality.expectations') AS JSON[]) AS entries FROM e)
+SELECT origin.pipeline_id, origin.update_id, origin.flow_name,
+       CAST(sum(TRY_CAST(json_extract_string(d, '$.flow_progress.metrics.num_output_rows') AS BIGINT)) AS BIGINT) AS rows_written,
+       CAST(sum(TRY_CAST(json_extract_string(d, '$.flow_progress.data_quality.dropped_records') AS BIGINT)) AS BIGINT) AS dropped_records,
+       CAST(sum(list_sum(list_transform(entries, lambda x: TRY_CAST(json_extract_string(x, '$.passed_records') AS BIGINT)))) AS BIGINT) AS passing_records,
+       CAST(sum(list_sum(list_transform(entries, lambda x: TRY_CAST(json_extract_string(x, '$.failed_records') AS BIGINT)))) AS BIGINT) AS failing_records
+FROM q GROUP BY ALL
+"""

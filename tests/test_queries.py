@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from sluice.plans import baby_names, clickstream, eventlog, listings, page_events, report, users
+from sluice.plans import baby_names, clickstream, eventlog, listings, page_events, report, sql_forms, users, workflow
 
 CASES = [
     (report.completeness, report.COMPLETENESS_SQL),
@@ -62,6 +62,9 @@ CASES = [
     (page_events.rule_trend, page_events.RULE_TREND_SQL),
     (page_events.title_conflicts, page_events.TITLE_CONFLICTS_SQL),
     (eventlog.log_expectation_failure_rate, eventlog.EXPECTATION_FAILURE_RATE_SQL),
+    (eventlog.log_flow_rows_written, eventlog.FLOW_ROWS_WRITTEN_SQL),
+    (sql_forms.clickstream_page_flow, sql_forms.PAGE_FLOW_SQL),
+    (workflow.log_failed_update, workflow.FAILED_UPDATE_SQL),
 ]
 
 
