@@ -22,6 +22,7 @@ JOBS = {
     "listings_rule_flags": listings.rule_flags,
     "listings_rule_metrics": listings.rule_metrics,
     "listings_format_quarantine": listings.format_quarantine,
+    "listings_rule_metrics_stream": listings.rule_metrics_stream,
     "listings_validity_drop": listings.validity_drop,
     "page_events_expect_warn": page_events.expect_warn,
     "page_events_expect_drop": page_events.expect_drop,

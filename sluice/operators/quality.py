@@ -233,6 +233,12 @@ def quarantine(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return out.select(*df.columns, "failed_rules", "is_quarantined")
 
 
+def quarantine_metrics(marked: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFrame:
+    """The counts of ``rule_metrics`` from rows that ``quarantine`` has marked, without judging them again."""
+    passed = [Rule(r.name, ~F.array_contains("failed_rules", r.name)) for r in rules]
+    return rule_metrics(marked.select("failed_rules"), passed, dataset)
+
+
 def split_quarantine(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows (without the rule columns) and quarantined rows (with them)."""
     data_cols = [c for c in quarantined.columns if c not in ("failed_rules", "is_quarantined")]

@@ -20,7 +20,7 @@ from ..functions.names import snake_case_columns
 from ..operators import quality as q
 from ..sources import files, tables
 from ..streaming.checked import run_checked_stream
-from .common import Layout, publish, read_input, record_metrics
+from .common import Layout, publish, publish_quarantine, read_input, record_metrics
 
 DATASET = "baby_names_silver"
 # Year of the published top-names summary, and how many names it keeps.
@@ -194,12 +194,7 @@ def baby_names_quarantine(spark: SparkSession, source_dir: str, year_bound: int
     """Every cleaned row with the rules it fails; valid and quarantined rows stored apart."""
     layout = Layout.for_source(spark, source_dir)
     cleaned = clean(_raw(spark, source_dir), keep_timestamp=False)
-    marked = q.quarantine(cleaned, rules(F.lit(year_bound), fail=False))
-    valid, bad = q.split_quarantine(marked)
-    publish(layout, "baby_names_valid", valid)
-    publish(layout, "baby_names_quarantine", bad)
-    record_metrics(layout, "baby_names_quarantine", q.rule_metrics(cleaned, rules(F.lit(year_bound), fail=False), DATASET))
-    return marked
+    return publish_quarantine(layout, "baby_names_quarantine", cleaned, rules(F.lit(year_bound), fail=False), DATASET)
 
 
 def baby_names_year_check(spark: SparkSession, source_dir: str, year_bound: int = PINNED_YEAR) -> DataFrame:

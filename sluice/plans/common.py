@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import quality as q
 from ..session import source_root
 from ..sources import storage, tables
 
@@ -50,6 +51,16 @@ def publish(layout: Layout, name: str, df: DataFrame, comment: str | None = None
     return tables.materialize(df, layout.table(name), comment=comment)
 
 
+def publish_quarantine(layout: Layout, name: str, rows: DataFrame, rules: list[q.Rule], dataset: str) -> DataFrame:
+    """Judge ``rows`` once and store them in table ``name``, valid and quarantined ones in folders of their own.
+
+    The rule counts are taken from the stored rows, which are returned.
+    """
+    stored = tables.materialize(q.quarantine(rows, rules), layout.table(name), partition_by="is_quarantined")
+    record_metrics(layout, name, q.quarantine_metrics(stored, rules, dataset))
+    return stored
+
+
 class Generations:
     """Tables of a pipeline kept in generations, so a full refresh can rebuild beside the old ones.
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as q
-from .common import Layout, publish, read_input, record_metrics
+from ..sources import files
+from ..streaming.checked import count_stream, cumulative_metrics
+from .common import Layout, publish_quarantine, read_input, record_metrics
 
 DATASET = "listings"
 # Columns of the per-listing flag report, one per rule, in report order.
@@ -47,15 +49,26 @@ def rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.join(F.broadcast(tags), "name").select("tag", "name", "passed_records", "failed_records")
 
 
+def stream_rule_metrics(spark: SparkSession, listings_stream: DataFrame, rules: list[q.Rule], layout: Layout) -> DataFrame:
+    """Count new listings of a stream per rule; returns the counts over all runs so far, with the rule's tag."""
+    counts = layout.metrics("listings_stream")
+    count_stream(listings_stream, rules, checkpoint=layout.checkpoint("listings_rule_metrics"), dataset=DATASET, metrics_table=counts)
+    tags = spark.createDataFrame([(r.tag, r.name) for r in rules], "tag string, name string")
+    number = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return tags.join(cumulative_metrics(spark, counts), "name", "left").select("tag", "name", number("passed_records"), number("failed_records"))
+
+
+def rule_metrics_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passed and failed listings per reusable rule, kept up to date while listings arrive."""
+    listings = files.table_as_stream(spark, source_dir, "listings")
+    return stream_rule_metrics(spark, listings, _rules(spark, source_dir, METRIC_TAGS), Layout.for_source(spark, source_dir))
+
+
 def format_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listing with the format rules it fails; valid and quarantined listings stored apart."""
     rules = _rules(spark, source_dir, "format")
     layout = Layout.for_source(spark, source_dir)
-    listings = _listings(spark, source_dir)
-    marked = q.quarantine(listings, rules)
-    valid, bad = q.split_quarantine(marked)
-    publish(layout, "listings_valid", valid)
-    publish(layout, "listings_quarantine", bad)
+    marked = publish_quarantine(layout, "listings_quarantine", _listings(spark, source_dir), rules, DATASET)
     return marked.select("listing_id", "failed_rules", "is_quarantined")
 
 

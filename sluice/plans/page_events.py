@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as q
 from ..streaming.checked import cumulative_metrics, run_checked_stream
-from .common import Layout, publish, read_input, record_metrics
+from .common import Layout, publish, publish_quarantine, read_input, record_metrics
 
 DATASET = "page_events"
 RULE_TAG = "page_events"
@@ -84,15 +84,8 @@ def rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page event with the rules it fails; valid and quarantined rows are stored apart."""
-    rules = page_rules(spark, source_dir)
     layout = Layout.for_source(spark, source_dir)
-    events = _events(spark, source_dir)
-    marked = q.quarantine(events, rules)
-    valid, bad = q.split_quarantine(marked)
-    publish(layout, "page_events_valid", valid)
-    publish(layout, "page_events_quarantine", bad)
-    record_metrics(layout, "page_events_quarantine", q.rule_metrics(events, rules, DATASET))
-    return marked
+    return publish_quarantine(layout, "page_events_quarantine", _events(spark, source_dir), page_rules(spark, source_dir), DATASET)
 
 
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def write_meta(spark: SparkSession, path: str, kind: str, schema: T.StructType,
     storage.write_text(spark, f"{path}/_meta/m{nxt:08d}.json", json.dumps(meta, sort_keys=True))
 
 
+def change_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Give a stored table another schema; rows stored before have null in columns they lack."""
+    meta = read_meta(spark, path)
+    write_meta(spark, path, meta["kind"], schema, **{k: v for k, v in meta.items() if k not in ("kind", "schema", "comment")})
+
+
 def read_meta(spark: SparkSession, path: str) -> dict | None:
     names = _meta_files(spark, path)
     text = storage.read_text(spark, f"{path}/_meta/{names[-1]}" if names else f"{path}/_table.json")
@@ -169,9 +175,10 @@ def declare_batches(spark: SparkSession, path: str, schema: T.StructType, commen
         write_meta(spark, path, BATCHES, schema, comment)
 
 
-def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra) -> DataFrame:
+def materialize(df: DataFrame, path: str, *, comment: str | None = None, partition_by: str | None = None, **extra) -> DataFrame:
     """Store ``df`` as the new complete version of a materialized view and return the stored rows.
 
+    ``partition_by`` names the last column; its values get folders of their own.
     The version counts once the table's metadata names it, together with
     ``extra``: a job that stops before that leaves the previous version valid.
     """
@@ -182,7 +189,7 @@ def materialize(df: DataFrame, path: str, *, comment: str | None = None, **extra
         nxt += 1
     target = f"{path}/v{nxt:08d}"
     try:
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
     except Exception:
         # The folder did not exist a moment ago, so whatever is there is this write's own leftover.
         storage.delete_own(spark, target)

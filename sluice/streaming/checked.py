@@ -157,6 +157,17 @@ def run_checked_stream(
     run_foreach_batch(stream_df, checkpoint, handle, owns=[p for p in (table, metrics_table, quarantine_table) if p])
 
 
+def count_stream(stream_df: DataFrame, rules: Sequence[q.Rule], *, checkpoint: str, dataset: str, metrics_table: str) -> None:
+    """Count a stream's rows per rule, one record per rule and micro-batch, without storing the rows."""
+    tables.declare_batches(stream_df.sparkSession, metrics_table, BATCH_METRICS_SCHEMA)
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        counts = q.rule_metrics(batch_df, rules, dataset).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tables.write_batch(counts, metrics_table, batch_id)
+
+    run_foreach_batch(stream_df, checkpoint, handle, owns=[metrics_table])
+
+
 def cumulative_metrics(spark: SparkSession, metrics_table: str) -> DataFrame:
     """Passed and failed counts per dataset and rule, summed over every recorded batch."""
     per_batch = tables.read_snapshot(spark, metrics_table)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from sluice.operators import cdc
 from sluice.plans import clickstream, eventlog, page_events, report, users
+from sluice.plans.common import read_input
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -23,8 +25,6 @@ def test_jobs_run_without_python_udfs(spark, sf001):
 
 
 def test_page_filter_and_columns_reach_the_scan(spark, sf001):
-    from sluice.plans.common import read_input
-
     prepared = clickstream.prepare(read_input(spark, sf001, "clickstream_raw"))
     plan = _plan(clickstream.top_referrers(prepared))
     assert "PushedFilters: [IsNotNull(curr_title), EqualTo(curr_title,Cedar_Engine)]" in plan
@@ -40,13 +40,18 @@ def test_completeness_counts_without_pairing_rows(spark, sf001):
 
 
 def test_scd2_window_runs_per_range_part_and_key(spark, sf001):
-    plan = _plan(users.users_scd2_as_of(spark, sf001))
+    plan = _plan(cdc.scd2(read_input(spark, sf001, "users_cdc"), users.USERS_FEED_NO_TRUNCATES))
     assert "Window [lead" in plan
     # A key's history is spread over range parts; the window never clusters by key alone.
     assert "hashpartitioning(__part" in plan
     assert "BroadcastHashJoin" in plan
 
 
+def test_the_state_at_a_sequence_needs_no_history(spark, sf001):
+    plan = _plan(users.users_scd2_as_of(spark, sf001))
+    assert "Window" not in plan and "rangepartitioning" not in plan
+
+
 def test_no_registered_job_runs_python_on_rows(spark, sf001):
     from sluice.__main__ import JOBS
     from sluice.operators.quality import ExpectationFailed

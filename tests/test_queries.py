@@ -14,6 +14,7 @@ CASES = [
     (report.duplicate_pks, report.DUPLICATE_PKS_SQL),
     (listings.rule_flags, listings.RULE_FLAGS_SQL),
     (listings.rule_metrics, listings.RULE_METRICS_SQL),
+    (listings.rule_metrics_stream, listings.RULE_METRICS_SQL),
     (listings.format_quarantine, listings.FORMAT_QUARANTINE_SQL),
     (listings.validity_drop, listings.VALIDITY_DROP_SQL),
     (page_events.expect_warn, page_events.ALL_ROWS_SQL),
