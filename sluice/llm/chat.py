@@ -64,9 +64,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     left = open_rows()
     while left:
         far = jumps[-1].select(F.col("conv").alias("c"), F.col("id").alias("at"), F.col("up").alias("up2"), F.col("steps").alias("steps2"), F.col("total").alias("total2"), F.col("root").alias("root2"))
-        step = jumps[-1].join(far, (F.col("conv") == F.col("c")) & (F.col("up") == F.col("at")), "left")
+        step = jumps[-1].filter("up is not null").join(far, (F.col("conv") == F.col("c")) & (F.col("up") == F.col("at")), "left")
         add = lambda c: (F.col(c) + F.coalesce(F.col(c + "2"), F.lit(0))).alias(c)
-        jumps.append(stored(step.select("conv", "id", F.col("up2").alias("up"), add("steps"), add("total"), F.coalesce("root", "root2").alias("root"))))
+        further = step.select("conv", "id", F.col("up2").alias("up"), add("steps"), add("total"), F.coalesce("root", "root2").alias("root"))
+        jumps.append(stored(further.union(jumps[-1].filter("up is null"))))  # messages that have reached their root stay as they are
         before, left = left, open_rows()
         if left == before:  # only circles are left
             break
