@@ -1,11 +1,13 @@
 """Text quality rules whose cutoffs are certified on labelled documents.
 
 Each signal (share of repeated words, of symbols, ...) gets a cutoff per
-stratum, here the language. A cutoff is only used if an exact binomial test on
-labelled good documents shows that it rejects no more than the allowed share of
-them. All tests together hold at the stated confidence: the error is divided
-by the number of cutoffs tested (Bonferroni). Where labels are too few to show
-that, no cutoff is set and documents stay.
+stratum, here the language. Cutoffs are added one by one, in a fixed order from
+lax to strict, as long as an exact binomial test on labelled good documents
+shows that all cutoffs so far together reject no more than the allowed share of
+them. A stratum's first failed test ends its sequence, so only the number of
+strata divides the error. A rule that rejects no labelled good document needs
+some 220 of them in each of four strata; with fewer, no cutoff is set and
+documents stay.
 """
 
 from __future__ import annotations
@@ -18,20 +20,19 @@ from .common import NOT_SPACE, join_light, read, stored, words
 
 # Of all good documents of a stratum, at most this share may be rejected by all signals together ...
 MAX_FALSE_REJECTION = 0.02
-# ... with this probability of being wrong about any cutoff.
+# ... with this probability of being wrong about any stratum.
 ERROR = 0.05
 # Words in a window that is looked for again in the same text, a power of two.
 WINDOW = 8
 
-# Signals, all larger in worse texts, and the cutoffs tried for each.
-CUTOFFS = {
-    "symbols_per_word": (0.1, 0.2, 0.5, 1.0),
-    "repeated_words": (0.1, 0.2),
-    "duplicate_lines": (0.2, 0.3, 0.5),
-    "exclamations": (0.1, 0.5, 1.0),
-    "upper_case": (0.3, 0.5, 0.8),
-    "long_words": (10.0, 12.0, 15.0),
-}
+# Signals, all larger in worse texts, and their cutoffs in the order in which they are added. What prose of any
+# language lacks comes first; what some good texts have, or depends on the language, comes late.
+CUTOFFS = (
+    ("symbols_per_word", 1.0), ("exclamations", 1.0), ("symbols_per_word", 0.5), ("exclamations", 0.5), ("symbols_per_word", 0.2),
+    ("duplicate_lines", 0.5), ("upper_case", 0.8), ("repeated_words", 0.2), ("long_words", 15.0),
+    ("exclamations", 0.1), ("symbols_per_word", 0.1), ("duplicate_lines", 0.3), ("upper_case", 0.5), ("repeated_words", 0.1), ("long_words", 12.0),
+    ("duplicate_lines", 0.2), ("upper_case", 0.3), ("long_words", 10.0),
+)
 
 
 def _repeated(hashes: Column) -> Column:
@@ -117,24 +118,28 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALS
     Returns ``stratum`` and ``cutoffs``, a map from signal to cutoff. Among the
     certified cutoffs of a signal, the one that best tells bad from good is
     taken, the laxer one on a tie, and none where no bad document exceeds it.
+    That only makes the certified rule laxer.
     """
-    allowed = max_false_rejection / len(CUTOFFS)
-    grid = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff")) for s, cs in CUTOFFS.items() for c in cs]))
-    over = F.col("value") > F.col("cutoff")
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(s).alias("signal"), F.lit(c).alias("cutoff")) for i, (s, c) in enumerate(CUTOFFS, 1)])
+    exceeded = F.transform(steps, lambda g: F.element_at(F.col("signals"), g["signal"]) > g["cutoff"])
+    good, bad = F.col("good") == 1, F.col("good") == 0
+    over, rejected = F.get("exceeded", F.col("step") - 1), F.col("first_step").between(1, F.col("step"))
     tested = (
-        labelled.filter(F.col("good").isNotNull()).select("stratum", "signals", "good", grid.alias("g"))
-        .select("stratum", "good", "g.*", F.element_at("signals", F.col("g.signal")).alias("value"))
-        .groupBy("stratum", "signal", "cutoff")
+        labelled.filter(F.col("good").isNotNull()).select("stratum", "good", exceeded.alias("exceeded"))
+        .withColumn("first_step", F.array_position("exceeded", True))
+        .select("*", F.inline(steps))
+        .groupBy("stratum", "step", "signal", "cutoff")
         .agg(
-            F.count_if(F.col("good") == 1).alias("n_good"), F.count_if((F.col("good") == 1) & over).alias("lost_good"),
-            F.count_if(F.col("good") == 0).alias("n_bad"), F.count_if((F.col("good") == 0) & over).alias("caught_bad"),
+            F.count_if(good).alias("n_good"), F.count_if(good & over).alias("lost_good"), F.count_if(good & rejected).alias("rejected_good"),
+            F.count_if(bad).alias("n_bad"), F.count_if(bad & over).alias("caught_bad"),
         )
     )
-    tests = F.count("*").over(Window.partitionBy(F.lit(1)))  # a row for each stratum and cutoff
+    strata = F.count("*").over(Window.partitionBy("step"))  # a row for each stratum
     gain = F.try_divide("caught_bad", "n_bad") - F.try_divide("lost_good", "n_good")
+    # Later steps reject whatever earlier ones do, so the steps that pass are the first ones.
     return (
-        tested.withColumn("tests", tests)
-        .filter((binomial_tail(F.col("lost_good"), F.col("n_good"), allowed) <= error / F.col("tests")) & (gain > 0))
+        tested.withColumn("strata", strata)
+        .filter((binomial_tail(F.col("rejected_good"), F.col("n_good"), max_false_rejection) <= error / F.col("strata")) & (gain > 0))
         .groupBy("stratum", "signal").agg(F.max(F.struct(gain.alias("gain"), F.col("cutoff")))["cutoff"].alias("cutoff"))
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cutoffs"))
     )
@@ -153,9 +158,12 @@ def judge(counted: DataFrame, stratum: Column, cutoffs: DataFrame) -> DataFrame:
 
 
 def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
-    """Certified cutoffs per language from rows with ``doc_id``, ``lang`` and ``counts`` and the labels' ``quality``."""
+    """Certified cutoffs per language from rows with ``doc_id``, ``lang`` and ``counts`` and the labels' ``quality``.
+
+    Only documents that pass the base rules count, as cutoffs decide about no others.
+    """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("good"))
-    labelled = counted.select("doc_id", F.col("lang").alias("stratum"), signals(F.col("counts")).alias("signals")).join(good, "doc_id")
+    labelled = counted.filter(~base_failed(F.col("counts"))).select("doc_id", F.col("lang").alias("stratum"), signals(F.col("counts")).alias("signals")).join(good, "doc_id")
     return stored(certified_cutoffs(labelled))
 
 

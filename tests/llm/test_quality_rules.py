@@ -48,10 +48,21 @@ def test_binomial_tail_is_exact(spark):
 
 def test_cutoffs_reject_few_good_documents(spark):
     """Made-up signals: bad documents are full of symbols; good ones of one stratum often are, too."""
-    zero = {s: 0.0 for s in quality.CUTOFFS}
+    zero = {s: 0.0 for s, _ in quality.CUTOFFS}
     rows = [("clean", zero | {"symbols_per_word": 0.0 if i % 5 else 0.9 * (i % 5 == 0) * (g == 0)}, g) for g in (0, 1) for i in range(5000)]
     rows += [("mixed", zero | {"symbols_per_word": 0.9 if i % 20 == 0 or g == 0 else 0.0}, g) for g in (0, 1) for i in range(5000)]
     rows += [("few", zero | {"symbols_per_word": 0.9 * (1 - g)}, g) for g in (0, 1) for i in range(50)] + [(None, zero, None)]
     df = spark.createDataFrame(rows, "stratum string, signals map<string,double>, good int")
     cuts = {r["stratum"]: r["cutoffs"] for r in quality.certified_cutoffs(df).collect()}
     assert set(cuts) == {"clean"} and cuts["clean"] == {"symbols_per_word": 0.5}
+
+
+def test_a_few_hundred_labels_certify_a_rule(spark):
+    """Made-up signals: 300 good documents of a language show that a rule loses none, but not that two rules lose few together."""
+    zero = {s: 0.0 for s, _ in quality.CUTOFFS}
+    rows = [("small", zero | {"symbols_per_word": 0.9 * (1 - g)}, g) for g in (0, 1) for i in range(300)]
+    lossy = lambda i: {"symbols_per_word": 2.0 * (i % 80 == 0), "exclamations": 2.0 * (i % 80 == 1)}  # each 1.25 % of good documents
+    rows += [("both", zero | (lossy(i) if g else {"symbols_per_word": 2.0, "exclamations": 2.0}), g) for g in (0, 1) for i in range(4000)]
+    df = spark.createDataFrame(rows, "stratum string, signals map<string,double>, good int")
+    cuts = {r["stratum"]: r["cutoffs"] for r in quality.certified_cutoffs(df).collect()}
+    assert cuts == {"small": {"symbols_per_word": 0.5}, "both": {"symbols_per_word": 1.0}}
