@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that over a tenth of their source's documents share; mere copies stay whole."""
-    clean = line_dedup.drop_boilerplate(docs, F.col("source"), max_loss=0.5).drop("lines_dropped")
+    """All documents, without the lines that over a tenth of their source's documents share."""
+    clean = line_dedup.drop_boilerplate(docs, F.col("source")).drop("lines_dropped")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -3,6 +3,8 @@
 A line is boilerplate where the pages holding it make up more than a given
 share of the site's pages, so a footer of a small site is found as surely as
 one of a large site, and a phrase common on the web but not on the site stays.
+Pages with the same text count as one, so copies do not make their own lines
+boilerplate.
 """
 
 from __future__ import annotations
@@ -30,14 +32,14 @@ def _key(line: Column) -> Column:
 def boilerplate(pages: DataFrame, host: Column, text: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host with any, the digests of its boilerplate lines: ``host``, ``common_lines``.
 
-    A page counts once for each line it holds. A host has at most its average
-    number of lines a page divided by ``max_share`` boilerplate lines, so the
-    array stays short however large the host is.
+    Each different text of a host counts once for each line it holds. A host has
+    at most its average number of lines a text divided by ``max_share``
+    boilerplate lines, so the array stays short however large the host is.
     """
-    rows = pages.select(host.alias("host"), text.alias("text"))
+    held = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: x.rlike(NOT_SPACE)), _key))
+    rows = stored(pages.select(host.alias("host"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"), held.alias("held")).dropDuplicates(["host", "digest"]))
     totals = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
-    held = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: x.rlike(NOT_SPACE)), _key))
-    counts = rows.select("host", F.explode(held).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
+    counts = rows.select("host", F.explode("held").alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
     frequent = counts.filter(F.col("pages") >= min_pages).withColumnRenamed("host", "line_host")
     return (
         frequent.join(totals, F.col("line_host").eqNullSafe(F.col("host")))
@@ -47,14 +49,12 @@ def boilerplate(pages: DataFrame, host: Column, text: Column, max_share: float =
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column, text_col: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, max_loss: float = 1.0
+    pages: DataFrame, host: Column, text_col: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """The pages with boilerplate lines taken out of their text, and ``lines_dropped``, their number.
 
-    All other lines, blank ones included, stay in order. A page that would lose
-    more than the share ``max_loss`` of its characters is left whole: it is a
-    copy of other pages rather than a page with boilerplate. Pages without a
-    host form a site of their own; a null text stays null. Input columns named
+    All other lines, blank ones included, stay in order. Pages without a host
+    form a site of their own; a null text stays null. Input columns named
     ``lines_dropped`` are replaced.
     """
     common = stored(boilerplate(pages, host, F.col(text_col), max_share, min_pages)).withColumnRenamed("host", "common_host")
@@ -64,11 +64,9 @@ def drop_boilerplate(
         join_light(rows, common, F.col("host").eqNullSafe(F.col("common_host")), "left")
         .withColumn("left_lines", F.when(F.col("common_lines").isNull(), lines).otherwise(
             F.filter(lines, lambda x: ~F.array_contains(F.col("common_lines"), _key(x)))))
-        .withColumn("left_text", F.array_join("left_lines", "\n"))
-        .withColumn("changed", F.length("left_text") >= (1 - max_loss) * F.length("text"))
     )
-    kept = F.when(F.col("changed"), F.col("left_text")).otherwise(F.col("text"))
-    dropped = F.when(F.col("changed"), F.size(lines) - F.size("left_lines")).otherwise(0)
+    kept = F.when(F.col("text").isNotNull(), F.array_join("left_lines", "\n"))
+    dropped = F.size(lines) - F.size("left_lines")
     out = [kept.alias(c) if c == text_col else F.col(f"page.`{c}`").alias(c) for c in pages.columns if c != "lines_dropped"]
     return clean.select(*out, dropped.cast("long").alias("lines_dropped"))
 

@@ -7,6 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import exact_dedup, line_dedup, simhash
 
 
@@ -42,11 +43,18 @@ def test_site_boilerplate(spark):
     assert got[100]["text"] == "footer\nx"  # too few pages to tell
     assert got[200]["text"] == "rare\nline 0"  # 3 of 44 pages
     assert got[300]["text"] is None and got[301]["text"] == "" and got[302]["text"] == ""
-    whole = {r["id"]: r["text"] for r in line_dedup.drop_boilerplate(df, F.col("site"), max_loss=0.5).collect()}
-    assert whole[302] == "footer" and whole[3] == "own line 3\n\nend 3"
     assert line_dedup.drop_boilerplate(df.limit(0), F.col("site")).count() == 0
 
 
+def test_copies_are_no_boilerplate(spark):
+    """A text copied often keeps its lines; a short text loses the line it shares with others, however much of it that is."""
+    shared = "a line that many documents of this source have in common"
+    docs = [(i, f"{shared}\nown {i}") for i in range(20)] + [(100 + i, "a copied text\nof two lines") for i in range(20)]
+    df = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.site_lines(spark, df, "").collect()}
+    assert got == {i: (f"own {i}", len(f"own {i}")) if i < 100 else (t, len(t)) for i, t in docs}
+
+
 def test_page_text_has_a_line_per_block(spark):
     html = "<html><head><title>T</title><style>p{}</style><script>a='</p>';</script></head><body><!-- no --><p>one <b>bold</b></p><li>two<br>three</body>"
     row = spark.createDataFrame([(html,)], "h string").select(line_dedup.page_lines(F.col("h"))).first()
