@@ -55,6 +55,14 @@ def test_copies_are_no_boilerplate(spark):
     assert got == {i: (f"own {i}", len(f"own {i}")) if i < 100 else (t, len(t)) for i, t in docs}
 
 
+def test_lines_common_in_a_source(spark):
+    """Of a source's documents, 8 % share one line and 4 % another."""
+    docs = [(i, ("common line\n" if i < 16 else "rare line\n" if i < 24 else "") + f"own {i}") for i in range(200)]
+    df = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.site_lines(spark, df, "").collect()}
+    assert got == {i: t.removeprefix("common line\n") for i, t in docs}
+
+
 def test_page_text_has_a_line_per_block(spark):
     html = "<html><head><title>T</title><style>p{}</style><script>a='</p>';</script></head><body><!-- no --><p>one <b>bold</b></p><li>two<br>three</body>"
     row = spark.createDataFrame([(html,)], "h string").select(line_dedup.page_lines(F.col("h"))).first()
