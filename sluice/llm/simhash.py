@@ -198,23 +198,42 @@ def near_duplicates(
     Null and empty texts have fingerprint 0. Null ids never name a group, except
     one that has no other ids.
     """
-    rows = stored(with_fingerprint(docs.select(F.col(id_col), F.col(text_col)), text_col, shingle_words).select(id_col, "fp"))
+    return _grouped(docs.select(id_col, text_col), id_col, text_col, shingle_words, max_bits).select(id_col, "fp", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows with ``fp``, ``component_id`` and ``root``, a fingerprint that no other group has, in place of the text."""
+    rows = stored(with_fingerprint(docs, text_col, shingle_words).drop(text_col))
     groups = stored(rows.groupBy("fp").agg(F.min(id_col).alias("least_id")))
     linked = components(links(groups.select("fp"), max_bits))
     linked = stored(linked.union(linked.select("root", "root").distinct()))
     names = (
         linked.join(groups, linked["node"] == groups["fp"]).groupBy("root").agg(F.min("least_id").alias("component_id"))
-        .join(linked, "root").select(F.col("node").alias("fp"), "component_id")
+        .join(linked, "root").select(F.col("node").alias("fp"), "component_id", "root")
     )
-    ids = groups.join(names, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"))
-    return rows.join(ids, "fp").select(id_col, "fp", "component_id")
+    ids = groups.join(names, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("root", "fp").alias("root"))
+    return rows.join(ids, "fp")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates: the smallest ``doc_id`` of each group stays, and so do rows without an id."""
-    marked = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    copies = stored(marked.filter("doc_id != component_id").select("doc_id").distinct())
-    return join_light(docs, copies, "doc_id", "left_anti")
+    """The documents without near duplicates: of each group one row stays, with the smallest ``doc_id`` if any has one.
+
+    Rows are told apart by id and text, so texts that share an id are judged one by one.
+    """
+    digest = F.xxhash64("text")
+    marked = stored(_grouped(docs.select("doc_id", "text", digest.alias("digest")), "doc_id", "text", shingle_words, max_bits).select("doc_id", "digest", "root"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")).alias("first")
+    groups = stored(marked.groupBy(F.col("root").alias("group")).agg(first, F.count("*").alias("n")).filter("n > 1").select("group", "first"))
+    members = join_light(marked, groups, F.col("root") == F.col("group"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    keys = stored(members.groupBy(F.col("doc_id").alias("key_id"), F.col("digest").alias("key_digest"), stays.alias("stays")).agg(F.count("*").alias("n")))
+    on = F.col("doc_id").eqNullSafe(F.col("key_id")) & (digest == F.col("key_digest"))
+    left = join_light(docs, stored(keys.filter("not stays")), on, "left_anti")
+    repeated = stored(keys.filter("stays and n > 1"))
+    if repeated.isEmpty():
+        return left
+    once = join_light(left, repeated, on, "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_light(left, repeated, on, "left_anti").union(once)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

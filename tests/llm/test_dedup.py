@@ -111,7 +111,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
     kept = simhash.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted((r["doc_id"] or -1) for r in kept.collect()) == [-1, 1, 3, 6, 8, 9, 9]
+    assert sorted((r["doc_id"] or -1) for r in kept.collect()) == [-1, 1, 3, 6, 8, 9]
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: an id with two texts, repeats of a kept row, and copies without an id."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (1, a), (None, a), (None, c), (None, c)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
 
 
 def test_links_descend_to_nodes_that_fit(spark):
