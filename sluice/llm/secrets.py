@@ -11,6 +11,7 @@ strings reported are expected to be false.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 
@@ -37,9 +38,9 @@ ENCODINGS = (
 )
 # Structured strings change between digits, capitals and small letters at most so often, and their neighbours correlate at least so much.
 CHANGES, CORRELATION = 0.2, 0.5
-# Share of the reported random strings that may be false, and the grid on which limits are set.
+# Share of the reported random strings that may be false, and the steps of a factor of ten in p at which limits are set.
 FALSE_SHARE = 0.1
-GRID = 1000
+STEPS = 10
 
 
 def _below(z: float) -> float:
@@ -84,31 +85,43 @@ def _length_class(start: Column, end: Column) -> Column:
     return F.floor(F.log2(end - start) * 2).cast("int")
 
 
+def _strength(p: Column) -> Column:
+    """Evidence against a structured string in whole steps: p is at most 10 ** (-strength / STEPS)."""
+    return F.floor(-F.log10(F.greatest(p, F.lit(1e-300))) * STEPS).cast("int")
+
+
+def _digest(s: str) -> int:
+    return int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id and ``spans``, its secrets in order as structs of start, end, kind and p.
 
     ``kind`` is the place in ``KINDS``. Null and empty texts have none.
     """
 
-    @F.pandas_udf("array<struct<start:int,end:int,kind:int,p:double>>")
+    @F.pandas_udf("array<struct<start:int,end:int,kind:int,p:double,digest:bigint>>")
     def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(("start", "end", "kind", "p"), s)) for s in find_spans(t)])
+        return texts.map(lambda t: [dict(start=a, end=b, kind=k, p=p, digest=_digest(t[a:b]) if KINDS[k] == "random" else 0) for a, b, k, p in find_spans(t)])
 
     rows = stored(docs.select(F.col(id_col), spans(F.col(text_col)).alias("spans")))
-    # Benjamini-Hochberg within each class of lengths, on p rounded up to a grid, so that only counts are gathered.
+    # Benjamini-Hochberg within each class of lengths, on p rounded up to a step, so that only counts are gathered.
+    # Each different string counts once, however many texts repeat it.
     tested = rows.select(F.explode("spans").alias("s")).select("s.*").filter(f"kind = {KINDS.index('random')}")
-    counts = tested.groupBy(_length_class(F.col("start"), F.col("end")).alias("c"), F.ceil(F.col("p") * GRID).alias("g")).agg(F.count("*").alias("n")).collect()
+    strings = tested.select(_length_class(F.col("start"), F.col("end")).alias("c"), _strength(F.col("p")).alias("g"), "digest").distinct()
+    counts = strings.groupBy("c", "g").agg(F.count("*").alias("n")).collect()
     limits = {}
     for c in {r["c"] for r in counts}:
-        mine = sorted((r["g"], r["n"]) for r in counts if r["c"] == c)
+        mine = sorted(((r["g"], r["n"]) for r in counts if r["c"] == c), reverse=True)
         total, upto = sum(n for _, n in mine), 0
         for g, n in mine:
             upto += n
-            if g / GRID <= FALSE_SHARE * upto / total:
-                limits[c] = g / GRID
-    bounds = F.create_map(*[F.lit(v) for c, p in limits.items() for v in (int(c), float(p))]) if limits else F.create_map().cast("map<int,double>")
-    known = lambda x: F.coalesce(F.element_at(bounds, _length_class(x["start"], x["end"])), F.lit(-1.0))
-    return rows.withColumn("spans", F.filter("spans", lambda x: (x["kind"] != KINDS.index("random")) | (x["p"] <= known(x))))
+            if 10 ** (-g / STEPS) <= FALSE_SHARE * upto / total:
+                limits[c] = g
+    bounds = F.create_map(*[F.lit(v) for c, g in limits.items() for v in (c, g)]) if limits else F.create_map().cast("map<int,int>")
+    random = lambda x: F.coalesce(_strength(x["p"]) >= F.element_at(bounds, _length_class(x["start"], x["end"])), F.lit(False))
+    found = F.filter("spans", lambda x: (x["kind"] != KINDS.index("random")) | random(x))
+    return rows.withColumn("spans", F.transform(found, lambda x: x.dropFields("digest")))
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
