@@ -4,7 +4,8 @@ A line is boilerplate where the pages holding it make up more than a given
 share of the site's pages, so a footer of a small site is found as surely as
 one of a large site, and a phrase common on the web but not on the site stays.
 Pages with the same text count as one, so copies do not make their own lines
-boilerplate.
+boilerplate. Two pages may share a line by chance, so a line must stand in three
+different texts, and sites with fewer keep all lines.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from .common import NOT_SPACE, join_light, read, stored
 
 # Share of a site's pages above which a line is boilerplate.
 MAX_SHARE = 0.1
-# Pages that must hold a line before its share says anything; sites with fewer pages keep all lines.
-MIN_PAGES = 5
+# Different texts that must hold a line before its share says anything; sites with fewer keep all lines.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

@@ -46,6 +46,13 @@ def test_site_boilerplate(spark):
     assert line_dedup.drop_boilerplate(df.limit(0), F.col("site")).count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    pages = [(i, "three", f"own {i}\nfooter") for i in range(3)] + [(10 + i, "two", f"own {i}\nfooter") for i in range(2)]
+    df = spark.createDataFrame(pages, "id int, site string, text string")
+    got = {r["id"]: r["lines_dropped"] for r in line_dedup.drop_boilerplate(df, F.col("site")).collect()}
+    assert got == {0: 1, 1: 1, 2: 1, 10: 0, 11: 0}
+
+
 def test_copies_are_no_boilerplate(spark):
     """A text copied often keeps its lines; a short text loses the line it shares with others, however much of it that is."""
     shared = "a line that many documents of this source have in common"
