@@ -6,7 +6,8 @@ sample is halved again and again into equal parts; the centres of the parts head
 posting lists. A vector near a border goes to several lists. Centres are searched
 through a graph in memory. A query reads every list whose centre is at most
 ``reach`` times as far as the nearest: few lists where vectors form clusters, and
-many where they hardly do.
+many where they hardly do. It reads its nearest lists first. From the others only
+rows are taken that are better than the last of those found there.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read, stored
+from .common import join_light, read, stored
 from .vectors import common_length, matrix, usable
 
 # Vectors that the centres are fitted on, about; vectors of a list before replication; lists that a vector goes to at most.
@@ -30,10 +31,15 @@ REPLICAS = 4
 # Distances, as multiples of that to the nearest centre, up to which a vector joins and a query reads a list.
 CLOSURE = 1.2
 REACH = 1.12
+# Lists that a query reads before the others.
+FIRST = 4
 # Vectors and queries of a list that meet in one task, at most.
 TILE = 8_192
 
+# Links of a centre to its nearest ones, centres where a walk starts, and the nearest ones seen that it always goes on from.
 LINKS, SEEDS, WIDTH = 16, 8, 16
+# Rows of a batch that a task hands back.
+OUT = 10_000
 
 
 class CentreGraph:
@@ -99,21 +105,22 @@ def _unit(x: np.ndarray, longest: float | None) -> np.ndarray:
     return np.hstack([x, np.sqrt(np.clip(1 - np.square(x).sum(1, keepdims=True), 0, None))])
 
 
-def _listed(batches: Iterator[pa.RecordBatch], graph: CentreGraph, longest: float | None, reach: float, most: int | None) -> Iterator[pa.RecordBatch]:
-    """A row for each list that a vector belongs to (its nearest ``most``) or that a query reads (all within reach)."""
+def _listed(batches: Iterator[pa.RecordBatch], graph: CentreGraph, longest: float | None, reach: float, most: int, others: bool) -> Iterator[pa.RecordBatch]:
+    """A row for each list within reach of a vector or query: of its nearest ``most``, and, not marked as ``near``, of the ``others``."""
     for batch in batches:
         for start in range(0, batch.num_rows, step := max(1, 4_000_000 // len(graph.centres))):
             part = batch.slice(start, step)
             far = graph.search(_unit(matrix(part.column("vec")), longest), reach)
-            near = far <= far.min(1, keepdims=True) * reach**2
-            if most is not None and most < far.shape[1]:
-                near &= far <= np.partition(far, most - 1, axis=1)[:, most - 1 : most]
-            row, at = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in part.columns), pa.array(at)], [*part.schema.names, "list"])
+            last = min(most, far.shape[1]) - 1
+            near = far <= np.partition(far, last, axis=1)[:, last : last + 1]
+            row, at = np.nonzero((far <= far.min(1, keepdims=True) * reach**2) & (near | others))
+            for i in range(0, len(row), OUT):
+                r, a = row[i : i + OUT], at[i : i + OUT]
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(r)) for c in part.columns), pa.array(a), pa.array(near[r, a])], [*part.schema.names, "list", "near"])
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of a list for each query that reads it."""
+    """The ``k`` best rows of a list for each query that reads it, without those below the query's ``floor``."""
     empty = pd.DataFrame({"query_id": [], "query": [], "id": [], "score": []})
     if not len(queries) or not len(rows):
         return empty
@@ -125,8 +132,10 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
         score = q @ x.T
         score[own[:, None] == ids] = -np.inf
         last = np.partition(score, -k, axis=1)[:, -k] if k < len(x) else np.full(len(q), -np.inf)
+        last = np.maximum(last, part["floor"].to_numpy(np.float64))
         # The product's last digits depend on a row's place. So all close calls are scored again, one like another.
-        i, j = np.nonzero((score >= (last - 1e-9 * np.abs(last))[:, None]) & (score > -np.inf)) if k < len(x) else np.nonzero(score > -np.inf)
+        least = np.where(np.isfinite(last), last - 1e-9 * np.abs(last), np.finfo(float).min)
+        i, j = np.nonzero(score >= least[:, None])
         exact = (q[i] * x[j]).sum(1)
         order = np.lexsort((ids[j], -exact, i))
         i, j, exact = i[order], j[order], exact[order]
@@ -173,17 +182,27 @@ def nearest(
     sample = rows.filter(F.pmod(F.xxhash64("id", "query"), F.lit(n)) < SAMPLE).select("vec").toPandas()["vec"]
     sample = _unit(np.stack(sample) if len(sample) else np.ones((1, d)), longest)
     graph = CentreGraph(balanced_centres(sample, max(4, max(list_size, 2 * k) * len(sample) // n)))
-    schema = f"id long, vec {rows.schema['vec'].dataType.simpleString()}, query long, list long"
-    listed = stored(rows.mapInArrow(partial(_listed, graph=graph, longest=longest, reach=CLOSURE, most=REPLICAS), schema))
-    asked = stored(queries.mapInArrow(partial(_listed, graph=graph, longest=None, reach=reach, most=None), schema))
-    count = lambda side, name: side.groupBy("list").agg(F.ceil(F.count("*") / tile).cast("int").alias(name))
-    tiles = count(listed, "a").join(count(asked, "b"), "list")  # a row for each list
-    keys = ["list", "a", "b"]
-    pairs = _tiled(asked, "b", "a", tiles).groupBy(*keys).cogroup(_tiled(listed, "a", "b", tiles).groupBy(*keys))
-    found = pairs.applyInPandas(lambda q, x: _best(q, x, k), "query_id long, query long, id long, score double")
-    found = found.repartition("query_id", "query").groupBy("query_id", "query", "id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    schema = f"id long, vec {rows.schema['vec'].dataType.simpleString()}, query long, list long, near boolean"
+    listed = stored(rows.mapInArrow(partial(_listed, graph=graph, longest=longest, reach=CLOSURE, most=REPLICAS, others=False), schema).drop("near"))
+    asked = stored(queries.mapInArrow(partial(_listed, graph=graph, longest=None, reach=reach, most=FIRST, others=True), schema))
+
+    def best(asked: DataFrame) -> DataFrame:
+        count = lambda side, name: side.groupBy("list").agg(F.ceil(F.count("*") / tile).cast("int").alias(name))
+        tiles = count(listed, "a").join(count(asked, "b"), "list")  # a row for each list
+        keys = ["list", "a", "b"]
+        pairs = _tiled(asked, "b", "a", tiles).groupBy(*keys).cogroup(_tiled(listed, "a", "b", tiles).groupBy(*keys))
+        return pairs.applyInPandas(lambda q, x: _best(q, x, k), "query_id long, query long, id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        found = found.repartition("query_id", "query").groupBy("query_id", "query", "id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id"))
+        return found.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+    none = F.lit(float("-inf"))
+    first = stored(ranked(best(asked.filter("near").withColumn("floor", none))).drop("rank"))
+    floors = stored(first.groupBy(F.col("query_id").alias("id"), "query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor")))
+    others = join_light(asked.filter("not near"), floors, ["id", "query"], "left").withColumn("floor", F.coalesce("floor", none))
+    return ranked(first.union(best(others))).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
