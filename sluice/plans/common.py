@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality as q
 from ..session import source_root
@@ -61,6 +62,45 @@ def publish_quarantine(layout: Layout, name: str, rows: DataFrame, rules: list[q
     return stored
 
 
+def _released(spark: SparkSession, layout: Layout, name: str) -> DataFrame | None:
+    """The once quarantined rows of table ``name`` as last judged again; None if they never were."""
+    path = layout.table(f"{name}_releases")
+    split = tables.current_version(spark, layout.table(name))
+    return tables.read_snapshot(spark, path) if (tables.read_meta(spark, path) or {}).get("split") == split else None
+
+
+def valid_rows(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The valid side of a table split by ``publish_quarantine``; ``released`` marks rows that were quarantined before."""
+    rows = tables.read_snapshot(spark, layout.table(name)).filter("not is_quarantined").withColumn("released", F.lit(False))
+    again = _released(spark, layout, name)
+    if again is not None:
+        rows = rows.union(again.filter("not is_quarantined").withColumn("released", F.lit(True)))
+    return rows.drop("failed_rules", "is_quarantined")
+
+
+def quarantined_rows(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The quarantined side, each row with the rules that it still fails."""
+    again = _released(spark, layout, name)
+    return (tables.read_snapshot(spark, layout.table(name)) if again is None else again).filter("is_quarantined").drop("is_quarantined")
+
+
+def release_quarantined(spark: SparkSession, layout: Layout, name: str, rules: list[q.Rule]) -> None:
+    """Judge the quarantined rows again by ``rules`` and move those that pass to the valid side.
+
+    All rows that were ever quarantined are written as one new version, which moves
+    them in one step: a stop before it leaves both sides as they were. Rows released
+    earlier stay released, and rows that were valid from the start are not touched.
+    """
+    again = _released(spark, layout, name)
+    rows = q.quarantine(quarantined_rows(spark, layout, name).drop("failed_rules"), rules)
+    if again is not None:
+        if rows.filter("not is_quarantined").isEmpty() and rows.exceptAll(again.filter("is_quarantined")).isEmpty():
+            return
+        rows = rows.union(again.filter("not is_quarantined"))
+    split = tables.current_version(spark, layout.table(name))
+    tables.materialize(rows, layout.table(f"{name}_releases"), partition_by="is_quarantined", split=split)
+
+
 class Generations:
     """Tables of a pipeline kept in generations, so a full refresh can rebuild beside the old ones.
 

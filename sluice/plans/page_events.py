@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as q
 from ..streaming.checked import cumulative_metrics, run_checked_stream
-from .common import Layout, publish, publish_quarantine, read_input, record_metrics
+from .common import Layout, publish, publish_quarantine, read_input, record_metrics, release_quarantined, valid_rows
 
 DATASET = "page_events"
 RULE_TAG = "page_events"
@@ -88,6 +88,14 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_quarantine(layout, "page_events_quarantine", _events(spark, source_dir), page_rules(spark, source_dir), DATASET)
 
 
+def quarantine_release(spark: SparkSession, source_dir: str, withdrawn: str = VALID_TIMESTAMP.name) -> DataFrame:
+    """The valid page events after one rule was withdrawn and the quarantined rows were judged again by the others."""
+    layout, rules = Layout.for_source(spark, source_dir), page_rules(spark, source_dir)
+    publish_quarantine(layout, "page_events_release", _events(spark, source_dir), rules, DATASET)
+    release_quarantined(spark, layout, "page_events_release", [r for r in rules if r.name != withdrawn])
+    return valid_rows(spark, layout, "page_events_release")
+
+
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views and events per day and page over the rows passing all page rules, stored as a table."""
     layout = Layout.for_source(spark, source_dir)
@@ -176,6 +184,12 @@ RULE_METRICS_SQL = "\nUNION ALL\n".join(
 
 PASS_ALL_SQL = "SELECT timestamp, current_page_id, current_page_title, count FROM page_events WHERE " + " AND ".join(_PASS.values())
 
+# All rows that pass the rules left once the timestamp rule is withdrawn.
+QUARANTINE_RELEASE_SQL = f"""
+SELECT timestamp, current_page_id, current_page_title, count, NOT {_PASS["valid_timestamp"]} AS released
+FROM page_events WHERE {_PASS["valid_current_page"]} AND {_PASS["valid_count"]}
+"""
+
 PASS_COUNT_SQL = "SELECT timestamp, current_page_id, current_page_title, count FROM page_events WHERE " + _PASS["valid_count"]
 
 PASS_PAGE_SQL = "SELECT timestamp, current_page_id, current_page_title, count FROM page_events WHERE " + _PASS["valid_current_page"]

@@ -149,8 +149,23 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, *, comment: str | N
         claim(spark, path, stream_id(spark, checkpoint))
 
 
+def _batch_folder(spark: SparkSession, path: str, batch_id: int) -> tuple[str, bool]:
+    """The committed folder of a micro-batch and True, or else the name that its next attempt takes and False."""
+    name, retry = f"batch={batch_id}", 0
+    while storage.exists(spark, f"{path}/{name}"):
+        if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+            return name, True
+        retry += 1
+        name = f"batch={batch_id}.r{retry}"
+    return name, False
+
+
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return _batch_folder(spark, path, batch_id)[1]
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, *, comment: str | None = None) -> None:
-    """Write one micro-batch of a ``batches`` table, once.
+    """Write one micro-batch of a ``batches`` table, once, without looking at the other batches.
 
     A stream replays a failed batch with the same input, so a batch already
     committed is not written again. A folder left half-written by a crash is
@@ -160,14 +175,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *, comment: str | None
     spark = df.sparkSession
     if read_meta(spark, path) is None:
         write_meta(spark, path, BATCHES, df.schema, comment)
-    if batch_id in _batch_folders(spark, path):
-        return
-    target = f"{path}/batch={batch_id}"
-    retry = 0
-    while storage.exists(spark, target):
-        retry += 1
-        target = f"{path}/batch={batch_id}.r{retry}"
-    df.write.mode("errorifexists").parquet(target)
+    folder, committed = _batch_folder(spark, path, batch_id)
+    if not committed:
+        df.write.mode("errorifexists").parquet(f"{path}/{folder}")
 
 
 def declare_batches(spark: SparkSession, path: str, schema: T.StructType, comment: str | None = None) -> None:
@@ -210,8 +220,8 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 def read_batches(spark: SparkSession, path: str, ids) -> DataFrame:
     """Rows of the given committed micro-batches of a ``batches`` table."""
     schema = table_schema(spark, path)
-    folders = _batch_folders(spark, path)
-    return spark.read.schema(schema).parquet(*[f"{path}/{folders[i]}" for i in ids])
+    folders = [f"{path}/{_batch_folder(spark, path, i)[0]}" for i in ids]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # ---- a compacted table plus the batches appended since -----------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from sluice.plans import baby_names, clickstream, eventlog, listings, page_events, report, sql_forms, users, workflow
+from sluice.plans import baby_names, clickstream, eventlog, lineage, listings, page_events, report, sql_forms, users, utilization, workflow
 
 CASES = [
     (report.completeness, report.COMPLETENESS_SQL),
@@ -48,6 +48,10 @@ CASES = [
     (users.users_scd2_as_of, users.SCD2_AS_OF_SQL),
     (users.users_current_by_city, users.CURRENT_BY_CITY_SQL),
     (users.users_scd1_file_merge, users.SCD1_SQL),
+    (users.users_city_count_changes, users.CITY_COUNT_CHANGES_SQL),
+    (page_events.quarantine_release, page_events.QUARANTINE_RELEASE_SQL),
+    (lineage.log_upstream_tables, lineage.UPSTREAM_TABLES_SQL),
+    (utilization.log_utilization_hourly, utilization.UTILIZATION_HOURLY_SQL),
     (clickstream.clickstream_prepared, clickstream.PREPARED_SQL),
     (clickstream.clickstream_prepared_quarantine, clickstream.QUARANTINE_SQL),
     (clickstream.clickstream_page_totals, clickstream.PAGE_TOTALS_SQL),
