@@ -50,6 +50,20 @@ def test_a_new_table_can_start_with_named_columns(spark, tmp_dir):
     assert _rows(rows) == sorted([("x", '{"n":"1"}'), (None, "")], key=repr)
 
 
+def test_numbers_keep_their_text(spark, tmp_dir):
+    long = "1234567890" * 4 + "1"
+    _deliver(
+        f"{tmp_dir}/in", "a.json",
+        '{"a":1.50,"b":1e5,"c":{"x":[1.10,-0.0,"2.50"],"y":"\\\\"}}', '{"a":%s,"b":"1.50","c":"say \\"7.0\\""}' % long, '{"a":-2E-3,"b":"\\\\","d":1.10}', '{"a":1.2.3}', '{"a":01}',
+    )
+    rows = evolving.ingest_lines(spark, f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/progress", columns=("a", "b"))
+    want = [
+        ("1.50", "1e5", '{"c":{"x":[1.10,-0.0,"2.50"],"y":"\\\\"}}'), (long, "1.50", '{"c":"say \\"7.0\\""}'), ("-2E-3", "\\", '{"d":1.10}'),
+        (None, None, '{"a":1.2.3}'), (None, None, '{"a":01}'),
+    ]
+    assert _rows(rows) == sorted(want, key=repr)
+
+
 def test_stream_counts_add_up_over_runs(spark, tmp_dir):
     rules = [q.Rule("positive", "n > 0", tag="validity"), q.Rule("a.b", "n < 3", tag="format")]
     layout = Layout(f"{tmp_dir}/out")
