@@ -147,7 +147,7 @@ def _checked(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
 def baby_names_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the raw table through ingestion stamping and the checked cleaning flow."""
     layout = Layout.for_source(spark, source_dir)
-    ingest_raw(files.table_as_stream(spark, source_dir, "baby_names_raw").drop("source_file"), layout)
+    ingest_raw(files.table_as_stream(spark, source_dir, "baby_names_raw", layout.checkpoint("baby_names_raw")).drop("source_file"), layout)
     return tables.read_snapshot(spark, refresh_silver(spark, layout))
 
 

@@ -202,7 +202,7 @@ def _checked(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
 def clickstream_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the raw table as a stream into the stored, rule-checked prepared table."""
     layout = Layout.for_source(spark, source_dir)
-    path = refresh_prepared(spark, files.table_as_stream(spark, source_dir, "clickstream_raw"), layout)
+    path = refresh_prepared(spark, files.table_as_stream(spark, source_dir, "clickstream_raw", layout.checkpoint("clickstream_prepared")), layout)
     return tables.read_snapshot(spark, path)
 
 
@@ -216,11 +216,12 @@ def clickstream_prepared_quarantine(spark: SparkSession, source_dir: str) -> Dat
     layout = Layout.for_source(spark, source_dir)
     valid = layout.table("clickstream_prepared_valid")
     bad = layout.table("clickstream_prepared_quarantine")
+    progress = layout.checkpoint("clickstream_prepared_quarantine")
     run_checked_stream(
-        prepare(files.table_as_stream(spark, source_dir, "clickstream_raw")),
+        prepare(files.table_as_stream(spark, source_dir, "clickstream_raw", progress)),
         QUARANTINE_RULES,
         table=valid,
-        checkpoint=layout.checkpoint("clickstream_prepared_quarantine"),
+        checkpoint=progress,
         dataset=DATASET,
         metrics_table=layout.metrics("clickstream_prepared_quarantine"),
         quarantine_table=bad,

@@ -382,8 +382,9 @@ def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: st
     A streaming aggregation keeps one running sum per (update, dataset,
     expectation) in the state store. In update mode each micro-batch emits
     only the groups it changed, with their new sums; they are appended as a
-    write-once batch, readers take each group's newest row, and every
-    ``compact_every`` batches the newest rows are written as a new version.
+    write-once batch, readers take each group's newest row, and after
+    ``compact_every`` batches, and whenever their number has doubled since, the
+    newest rows are written as a new version.
     The checkpoint makes a restart continue without loss or double counting.
     """
     entries = expectation_entries(_of_type(log_stream, FLOW_PROGRESS))
@@ -402,8 +403,7 @@ def data_quality_stream(log_stream: DataFrame, report_table: str, checkpoint: st
         if owner:
             tables.claim(spark, updates, owner)
         tables.write_batch(rows, updates, batch_id)
-        _, included = tables.compacted(spark, report_table)
-        if len(tables.pending_batches(spark, updates, included)) >= compact_every:
+        if tables.summary_due(batch_id + 1, compact_every):
             ids = tables.batch_ids(spark, updates)
             tables.write_compacted(_latest_per_group(_report_rows(spark, report_table)), report_table, ids)
 
@@ -524,7 +524,8 @@ def log_data_quality_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     layout = Layout.for_source(spark, source_dir)
     report = layout.table("log_quality_report")
-    data_quality_stream(table_as_stream(spark, source_dir, "event_log"), report, layout.checkpoint("log_quality_report"))
+    progress = layout.checkpoint("log_quality_report")
+    data_quality_stream(table_as_stream(spark, source_dir, "event_log", progress), report, progress)
     return read_quality_report(spark, report)
 
 

@@ -60,8 +60,9 @@ def stream_rule_metrics(spark: SparkSession, listings_stream: DataFrame, rules:
 
 def rule_metrics_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passed and failed listings per reusable rule, kept up to date while listings arrive."""
-    listings = files.table_as_stream(spark, source_dir, "listings")
-    return stream_rule_metrics(spark, listings, _rules(spark, source_dir, METRIC_TAGS), Layout.for_source(spark, source_dir))
+    layout = Layout.for_source(spark, source_dir)
+    listings = files.table_as_stream(spark, source_dir, "listings", layout.checkpoint("listings_rule_metrics"))
+    return stream_rule_metrics(spark, listings, _rules(spark, source_dir, METRIC_TAGS), layout)
 
 
 def format_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def page_flow_sql(prepared: DataFrame) -> DataFrame:
 def clickstream_page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clicks into and out of every page; both the cleaned table and the stored summary are declared in SQL."""
     layout = Layout.for_source(spark, source_dir)
-    path = clickstream.refresh_prepared(spark, files.table_as_stream(spark, source_dir, "clickstream_raw"), layout, prepare_sql)
+    raw = files.table_as_stream(spark, source_dir, "clickstream_raw", layout.checkpoint("clickstream_prepared"))
+    path = clickstream.refresh_prepared(spark, raw, layout, prepare_sql)
     return publish(layout, "clickstream_page_flow", page_flow_sql(tables.read_snapshot(spark, path)), "Clicks into and out of every page.")
 
 

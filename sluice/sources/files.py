@@ -107,15 +107,44 @@ def read_files(
     return reader.format(fmt).load(path)
 
 
-def table_as_stream(spark: SparkSession, folder: str, table: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet table ``folder/table.parquet``, a folder of part files or a single file."""
+class SourceReplaced(RuntimeError):
+    """A file that a stream has read is gone or was written again, so what was derived from it no longer holds."""
+
+
+def _check_source(spark: SparkSession, folder: str, options: dict[str, str], checkpoint: str) -> None:
+    """Compare the files that a stream has read, which its checkpoint names, with those that are there now."""
+    log = f"{checkpoint}/sources/0"
+    if not storage.exists(spark, log):
+        return
+    entry = F.from_json("value", "path string, timestamp long")
+    read = spark.read.text(log).filter(F.col("value").startswith("{")).select(entry.alias("e"))
+    read = read.select(F.replace("e.path", F.lit("file:///"), F.lit("file:/")).alias("path"), "e.timestamp")
+    there = spark.read.format("binaryFile").options(**options).load(folder)
+    there = there.select(F.col("_metadata.file_path").alias("path"), F.unix_millis("modificationTime").alias("timestamp"))
+    changed = read.join(there, ["path", "timestamp"], "left_anti").first()
+    if changed:
+        raise SourceReplaced(
+            f"{changed['path']} was removed or replaced after it was read; run a full refresh: start again with new tables and checkpoints"
+        )
+
+
+def table_as_stream(
+    spark: SparkSession, folder: str, table: str, checkpoint: str | None = None, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream over the Parquet table ``folder/table.parquet``, a folder of part files or a single file.
+
+    Such a table may only grow. With the ``checkpoint`` of the query that reads it,
+    a file replaced or removed since the last run stops the run.
+    """
     path = f"{folder}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).options(**stream_options(max_files_per_trigger))
-    if storage.is_dir(spark, path):
-        return reader.option("recursiveFileLookup", "true").parquet(path)
-    # A single file cannot be a stream source itself: watch its folder for that one name.
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    options = {"recursiveFileLookup": "true"}
+    if not storage.is_dir(spark, path):
+        # A single file cannot be a stream source itself: watch its folder for that one name.
+        path, options = folder, {"pathGlobFilter": f"{table}.parquet"}
+    if checkpoint is not None:
+        _check_source(spark, path, options, checkpoint)
+    return spark.readStream.schema(schema).options(**options, **stream_options(max_files_per_trigger)).parquet(path)
 
 
 def stamp_ingestion_time(df: DataFrame, at=None, column: str = "ingestion_timestamp") -> DataFrame:

@@ -227,6 +227,16 @@ def read_batches(spark: SparkSession, path: str, ids) -> DataFrame:
 # ---- a compacted table plus the batches appended since -----------------------------------------
 
 
+def summary_due(batches: int, every: int) -> bool:
+    """Whether to compact after so many batches: after ``every``, then each time their number has doubled.
+
+    A batch thus costs the same however many came before, and all compactions
+    together write about as much as the batches did.
+    """
+    times, rest = divmod(batches, every)
+    return times > 0 and rest == 0 and times & (times - 1) == 0
+
+
 def compacted(spark: SparkSession, path: str) -> tuple[DataFrame | None, set[int]]:
     """Newest finished version of a compacted table and the appended batch ids it holds."""
     if read_meta(spark, path) is None:

@@ -233,6 +233,37 @@ def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, sf001, tmp
     assert counts == [src.count(), src.count()]
 
 
+def test_a_replaced_table_stops_the_stream(spark, tmp_dir):
+    table, progress = os.path.join(tmp_dir, "t.parquet"), os.path.join(tmp_dir, "progress")
+
+    def run(folder: str, checkpoint: str) -> int:
+        tables.append_stream(files.table_as_stream(spark, folder, "t", checkpoint), f"{checkpoint}-out", checkpoint)
+        return tables.read_snapshot(spark, f"{checkpoint}-out").count()
+
+    spark.range(3).write.parquet(table)
+    assert run(tmp_dir, progress) == 3
+    spark.range(2).write.mode("append").parquet(table)
+    assert run(tmp_dir, progress) == run(tmp_dir, progress) == 5
+    spark.range(9).write.mode("overwrite").parquet(table)
+    with pytest.raises(files.SourceReplaced, match="full refresh"):
+        run(tmp_dir, progress)
+    # The same for a table that is one file.
+    one, single = os.path.join(tmp_dir, "one file"), os.path.join(tmp_dir, "single")
+    os.makedirs(one)
+    for n in (4, 2):
+        spark.range(n).toPandas().to_parquet(os.path.join(one, "t.parquet"))
+        if n == 4:
+            assert run(one, single) == run(one, single) == 4
+    with pytest.raises(files.SourceReplaced, match="full refresh"):
+        run(one, single)
+
+
+@pytest.mark.parametrize("every", [1, 8])
+def test_compactions_become_rarer(every):
+    due = [n for n in range(1, 70 * every) if tables.summary_due(n, every)]
+    assert due == [every * 2**k for k in range(7)]
+
+
 def test_incremental_summaries_equal_a_full_recompute(spark, tmp_dir):
     from sluice.plans import baby_names
 
