@@ -38,13 +38,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_light(rows: DataFrame, light: DataFrame, on, how: str = "inner") -> DataFrame:
+def join_light(rows: DataFrame, light: DataFrame, on, how: str = "inner", size: Column | int = 1) -> DataFrame:
     """Join with a stored table that is usually small.
 
     It is broadcast when a count proves it small, which spares the rows a
     shuffle; otherwise Spark shuffles both sides and splits skewed partitions.
+    A row with an array counts as ``size`` rows.
     """
-    return rows.join(F.broadcast(light) if light.count() <= BROADCAST_ROWS else light, on, how)
+    held = light.agg(F.sum(size if isinstance(size, Column) else F.lit(size))).first()[0] or 0
+    return rows.join(F.broadcast(light) if held <= BROADCAST_ROWS else light, on, how)
+
+
+def whole(rows: DataFrame) -> Column:
+    """All columns of a row as the struct ``doc``, so that their names can't clash with those of an operator."""
+    return F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("doc")
 
 
 def range_parts(rows: DataFrame, keys: list[str]) -> DataFrame:

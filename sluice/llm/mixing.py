@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import range_parts, read, running_total, stored, words
+from .common import range_parts, read, running_total, stored, whole, words
 
 # Times a source may be repeated before it has run out.
 MAX_EPOCHS = 3
@@ -91,9 +91,9 @@ def sized(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights=cycled_weights) -> DataFrame:
     """The documents as the mix takes them: left out, once, or as many rows as it repeats them."""
     plan = mix(sized(docs), weights).filter("copies > 0").select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
-    rows = docs.join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return rows.drop("mix_id", "mix_source", "copies", "copy")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("mix_id")) & F.col("doc.source").eqNullSafe(F.col("mix_source"))
+    rows = docs.select(whole(docs)).join(plan, same)
+    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ LETTER = "[A-Za-zÀ-ɏ]"
 OTHER = f"[^A-Za-zÀ-ɏ{SPACE}]"
 # Words a worker remembers the ids of (some 55 MB), then it starts afresh.
 REMEMBERED = 300_000
+# Longer words are not remembered: text without spaces is one long word, and hardly comes twice.
+SHORT = 32
 # Texts whose ids are in memory at once.
 TEXTS = 200
 
@@ -121,7 +123,9 @@ class PieceEncoder(dict):
             else:
                 ids.append(piece)
                 end -= len(self.text_of[piece])
-        self[word] = found = array("i", reversed(ids)).tobytes()
+        found = array("i", reversed(ids)).tobytes()
+        if len(word) <= SHORT:
+            self[word] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:

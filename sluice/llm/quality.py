@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from .common import NOT_SPACE, join_light, read, stored, words
+from .common import NOT_SPACE, join_light, read, stored, whole, words
 
 # Of all good documents of a stratum, at most this share may be rejected by all signals together ...
 MAX_FALSE_REJECTION = 0.02
@@ -183,5 +183,6 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     digest = F.xxhash64("lang", "text")
     counted = stored(text_counts(docs.select("doc_id", "lang", "text", digest.alias("digest"))).drop("text"))
     bad = judge(counted, F.col("lang"), learn_cutoffs(counted, labels)).filter("not kept")
-    bad = stored(bad.select(F.col("doc_id").alias("bad_id"), "digest").distinct())
-    return join_light(docs, bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (digest == F.col("digest")), "left_anti")
+    bad = stored(bad.select(F.col("doc_id").alias("bad_id"), F.col("digest").alias("bad_digest")).distinct())
+    rows = docs.select(whole(docs), F.col("doc_id").alias("id"), digest.alias("digest"))
+    return join_light(rows, bad, F.col("id").eqNullSafe(F.col("bad_id")) & (F.col("digest") == F.col("bad_digest")), "left_anti").select("doc.*")

@@ -76,8 +76,13 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, float]]:
     spans = [(*m.span(), 0, 0.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8] if any(k in low for k in KEYWORDS) else []
     spans += [(*m.span(), 1, 0.0) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(*m.span(), 2, 0.0) for m in HEX.finditer(text)]
-    found = [m for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b, *_ in spans)]
-    return sorted(spans + [(*m.span(), 3, p_structured(m[0])) for m in found])
+    known, found, ends, i = sorted(spans), [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while i < len(known) and known[i][0] < m.end():
+            ends, i = max(ends, known[i][1]), i + 1
+        if ends <= m.start():  # how far all known forms reach that begin before its end
+            found.append((*m.span(), 3, p_structured(m[0])))
+    return sorted(spans + found)
 
 
 def _length_class(start: Column, end: Column) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import join_light, read, stored
+from .common import join_light, read, stored, whole
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -26,6 +26,8 @@ SEED = 42
 # Fingerprints of a trie node that a task takes whole (0.25 MB), and levels the joins descend at a time.
 NODE_SIZE = 32_768
 LEVELS = 2
+# Rows with one fingerprint above which they are not gathered in one task.
+FREQUENT = 1_000
 # Node pairs or links a task holds at once.
 CHUNK = 500_000
 
@@ -198,21 +200,23 @@ def near_duplicates(
     Null and empty texts have fingerprint 0. Null ids never name a group, except
     one that has no other ids.
     """
-    return _grouped(docs.select(id_col, text_col), id_col, text_col, shingle_words, max_bits).select(id_col, "fp", "component_id")
+    return grouped(docs.select(id_col, text_col), id_col, text_col, shingle_words, max_bits).select(id_col, "fp", "component_id")
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+def grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows with ``fp``, ``component_id`` and ``root``, a fingerprint that no other group has, in place of the text."""
     rows = stored(with_fingerprint(docs, text_col, shingle_words).drop(text_col))
-    groups = stored(rows.groupBy("fp").agg(F.min(id_col).alias("least_id")))
+    groups = stored(rows.groupBy("fp").agg(F.min(id_col).alias("least_id"), F.count("*").alias("same")))
     linked = components(links(groups.select("fp"), max_bits))
     linked = stored(linked.union(linked.select("root", "root").distinct()))
     names = (
         linked.join(groups, linked["node"] == groups["fp"]).groupBy("root").agg(F.min("least_id").alias("component_id"))
         .join(linked, "root").select(F.col("node").alias("fp"), "component_id", "root")
     )
-    ids = groups.join(names, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("root", "fp").alias("root"))
-    return rows.join(ids, "fp")
+    ids = stored(groups.join(names, "fp", "left").select("fp", "same", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("root", "fp").alias("root")))
+    frequent = stored(ids.filter(F.col("same") > FREQUENT))
+    others = join_light(rows, frequent.select("fp"), "fp", "left_anti").join(ids.filter(F.col("same") <= FREQUENT), "fp")
+    return others.union(join_light(rows, frequent, "fp")).drop("same")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -221,19 +225,20 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     Rows are told apart by id and text, so texts that share an id are judged one by one.
     """
     digest = F.xxhash64("text")
-    marked = stored(_grouped(docs.select("doc_id", "text", digest.alias("digest")), "doc_id", "text", shingle_words, max_bits).select("doc_id", "digest", "root"))
+    marked = stored(grouped(docs.select("doc_id", "text", digest.alias("digest")), "doc_id", "text", shingle_words, max_bits).select("doc_id", "digest", "root"))
+    rows = docs.select(whole(docs), F.col("doc_id").alias("id"), digest.alias("text_digest"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")).alias("first")
     groups = stored(marked.groupBy(F.col("root").alias("group")).agg(first, F.count("*").alias("n")).filter("n > 1").select("group", "first"))
     members = join_light(marked, groups, F.col("root") == F.col("group"))
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
     keys = stored(members.groupBy(F.col("doc_id").alias("key_id"), F.col("digest").alias("key_digest"), stays.alias("stays")).agg(F.count("*").alias("n")))
-    on = F.col("doc_id").eqNullSafe(F.col("key_id")) & (digest == F.col("key_digest"))
-    left = join_light(docs, stored(keys.filter("not stays")), on, "left_anti")
+    on = F.col("id").eqNullSafe(F.col("key_id")) & (F.col("text_digest") == F.col("key_digest"))
+    left = join_light(rows, stored(keys.filter("not stays")), on, "left_anti")
     repeated = stored(keys.filter("stays and n > 1"))
     if repeated.isEmpty():
-        return left
-    once = join_light(left, repeated, on, "left_semi").dropDuplicates(["doc_id", "text"])
-    return join_light(left, repeated, on, "left_anti").union(once)
+        return left.select("doc.*")
+    once = join_light(left, repeated, on, "left_semi").dropDuplicates(["id", "text_digest"])
+    return join_light(left, repeated, on, "left_anti").union(once).select("doc.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

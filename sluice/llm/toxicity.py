@@ -24,11 +24,9 @@ from .common import read, stored
 # Lexicon voters, and word beginnings shared out among them.
 LEXICONS, STEMS = 12, 96
 # A beginning is in a lexicon if it is in this share of the toxic training texts, and this share of texts with it is toxic.
-MIN_SUPPORT, MIN_PRECISION = 0.02, 0.9
+MIN_SUPPORT, MIN_PRECISION = 0.005, 0.9
 STEM_LENGTHS = (4, 5, 7)
-# A given label counts as one more vote, right with this chance.
-LABEL_ACCURACY = 0.99
-# Labelled documents that lexicons and classifier are fitted on, at most (about).
+# Documents that the lexicons (labelled ones) and the classifier (any) are fitted on, at most (about).
 MAX_TRAINING = 20_000
 FEATURES, FEATURE_LENGTHS = 2**17, (4, 7)
 THRESHOLD = 0.3
@@ -64,7 +62,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
 def with_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
     """Adds ``votes``: a bit for each voter that calls the text toxic, first the lexicons, then the patterns.
 
-    Each lexicon holds beginnings of like reliability.
+    Each lexicon holds as many beginnings, of like reliability; with few beginnings some are empty.
     """
 
     @F.pandas_udf("int")
@@ -73,7 +71,7 @@ def with_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
 
         finder = ahocorasick.Automaton()
         for i, stem in enumerate(lexicon):
-            finder.add_word(stem, (len(stem), 1 << i * LEXICONS // len(lexicon)))
+            finder.add_word(stem, (len(stem), 1 << i * LEXICONS // STEMS))
         finder.make_automaton()
 
         def vote(text: str | None) -> int:
@@ -160,9 +158,10 @@ def sample(rows: DataFrame, size: int) -> DataFrame:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``doc_id`` and ``text``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Lexicons and classifier are fitted
-    on fixed samples of about ``max_training`` documents; votes are counted over
-    all. A null text is empty. Without labels of both classes nothing can be
+    ``labels`` has ``doc_id`` and ``toxic``. They choose the lexicons and anchor the
+    label model; the classifier learns the model's posteriors, for texts with and
+    without a label alike. Lexicons and classifier are fitted on fixed samples of
+    about ``max_training`` documents each; votes are counted over all. A null text is empty. Without labels of both classes nothing can be
     learned and all scores are 0.
     """
     docs = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
@@ -184,9 +183,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_
 
     features = HashingTF(inputCol="starts", outputCol="features", numFeatures=FEATURES, binary=True)
     soft = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
-    odds = F.col("voted") / (1 - F.col("voted") + 1e-9) * F.pow(F.lit(LABEL_ACCURACY / (1 - LABEL_ACCURACY)), 2 * F.col("toxic") - 1)
-    posteriors = labelled.join(F.broadcast(likely), "votes").withColumn("p", odds / (1 + odds))
-    examples = posteriors.select(word_starts(F.col("text")).alias("starts"), soft.alias("e"))
+    texts = with_votes(sample(docs.filter("not held_out"), max_training), lexicon)
+    examples = texts.join(F.broadcast(likely), "votes").select("text", F.col("voted").alias("p")).select(word_starts(F.col("text")).alias("starts"), soft.alias("e"))
     examples = features.transform(examples.select("starts", "e.*").filter("weight > 0.001")).select("features", "label", "weight").persist()
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, standardization=False).fit(examples)
     examples.unpersist()

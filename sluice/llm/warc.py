@@ -44,7 +44,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     repeated = stored(rows.filter(large).groupBy(F.col("digest").alias("seen")).agg(F.max("id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     rows = join_light(rows, repeated, (F.col("digest") == F.col("seen")) & large, "left")
 
-    revisit = F.coalesce(F.col("id") != F.col("first_id"), F.lit(False))
+    revisit = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
     text = lambda c: F.coalesce(F.regexp_replace(F.col(c).cast("string"), r"[\r\n]+", " "), F.lit(""))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit(END))
     block = F.concat(http.cast("binary"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
@@ -126,9 +126,9 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = False) ->
     """The verified records of all WARC files in ``path``.
 
     Returns ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``,
-    ``payload_bytes``, ``payload_digest`` (SHA-1 of the payload stored in the
-    record) and, if asked for, ``payload``. What follows a broken record is
-    left out with it, as its place cannot be verified.
+    ``payload_bytes``, ``stated_digest`` (as the record gives it), ``payload_digest``
+    (SHA-1 of the payload stored in the record) and, if asked for, ``payload``. What
+    follows a broken record is left out with it, as its place cannot be verified.
     """
     pieces = proposed(spark, path, with_payload)
     if not with_payload:
@@ -151,7 +151,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = False) ->
     page = lambda name: F.regexp_extract(field(name), r"^<urn:page:(.*)>$", 1)
     out = records.select(
         "file", "offset", field("WARC-Type").alias("record_type"), page("WARC-Record-ID").alias("record_id"), page("WARC-Refers-To").alias("refers_to"),
-        "payload_bytes", "payload_digest", "raw",
+        "payload_bytes", "payload_digest", F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("stated_digest"), "raw",
     )
     if not with_payload:
         return out.drop("raw")
@@ -171,14 +171,18 @@ def _together(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive every web page, read the archives back and list each page's record: its payload, type and, of revisits, the response."""
+    """Archive every web page, read the archives back and list each page's record: its payload, type and, of revisits, the response.
+
+    There is one row for each page, also where ids are null or repeat. A page
+    without an id is never one that others refer to.
+    """
     path = f"{work_root(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(read(spark, source_dir, "pages"), path)
     records = stored(read_records(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast("long").alias("refers_to")
+        F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "stated_digest", "record_type", F.col("refers_to").try_cast("long").alias("refers_to")
     ))
-    first = records.filter("record_type = 'response'").select(F.col("page_id").alias("first_id"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    revisits = records.filter("record_type = 'revisit'").join(first, F.col("refers_to") == F.col("first_id"))
-    return records.filter("record_type = 'response'").union(
+    first = records.filter("record_type = 'response'").select(F.col("page_id").alias("first_id"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")).distinct()
+    revisits = records.filter("record_type = 'revisit'").join(first, (F.col("refers_to") == F.col("first_id")) & (F.col("stated_digest") == F.col("d")))
+    return records.filter("record_type = 'response'").drop("stated_digest").union(
         revisits.select("page_id", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to")
     )

@@ -76,6 +76,33 @@ def test_page_text_has_a_line_per_block(spark):
     assert [x for x in row[0].split("\n") if x] == ["T", "one bold", "two", "three"]
 
 
+def test_long_pages_without_an_end(spark):
+    pages = ["<" * 300_000, "<p " * 100_000, "<!-- " * 60_000, "a<script>" * 30_000, "<b>x</b> 1 < 2 <i>y</i>"]
+    got = [r[0] for r in spark.createDataFrame([(h,) for h in pages], "h string").select(line_dedup.page_lines(F.col("h"))).collect()]
+    assert got == ["<" * 300_000, "<p " * 100_000, "", "a", "x 1 < 2 y"]
+
+
+def test_page_lines_match_a_plain_count(spark, sf001):
+    """Boilerplate of every site, counted page by page."""
+    from collections import Counter, defaultdict
+    from urllib.parse import urlsplit
+
+    html = {r["page_id"]: r for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    text = {r[0]: r[1] for r in spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", line_dedup.page_lines(F.col("html"))).collect()}
+    sites = defaultdict(list)
+    for i, r in html.items():
+        sites[(urlsplit(r["url"]).hostname or "") if r["url"] is not None else None].append(i)
+    strip, want = (lambda line: line.strip(" \t\r\x0b\x0c")), {}
+    for pages in sites.values():
+        lines = lambda t: {strip(x) for x in (t or "").split("\n") if strip(x)}
+        count = Counter(x for i in pages for x in lines(text[i]))
+        texts = Counter(x for t in {text[i] or "" for i in pages} for x in lines(t))
+        common = {x for x, n in count.items() if n > 0.1 * len(pages) and texts[x] >= 3}
+        for i in pages:
+            want[i] = None if text[i] is None else "\n".join(x for x in text[i].split("\n") if strip(x) not in common)
+    assert {r["page_id"]: r["text"] for r in line_dedup.pages_without_boilerplate(spark, sf001).collect()} == want
+
+
 def plain_fingerprint(text):
     import xxhash
 

@@ -50,6 +50,15 @@ def test_archived_pages(spark, tmp_path, sf001):
     assert got == {i: (*full(html), "revisit" if i in (6, 7) else "response", 8 if i in (6, 7) else None) for i, _, html in PAGES}
 
 
+def test_null_and_repeated_page_ids(spark, tmp_path):
+    large, other = "x" * 2000, "y" * 2000
+    rows = [(5, "u", large), (5, "u", large), (5, "u", other), (1, "u", large), (None, "u", large), (None, None, None), (2, "u", other)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.archived_pages(spark, str(tmp_path)).collect()), key=repr)
+    response = [(5, 2000, "response", None)] * 3 + [(None, 0, "response", None)]
+    assert found == sorted(response + [(i, 2000, "revisit", 5) for i in (1, 2, None)], key=repr)
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert warc.archived_pages(spark, str(tmp_path)).count() == 0
