@@ -15,7 +15,7 @@ from sluice.llm import line_dedup, mixing, pieces, quality, simhash
 from sluice.llm.common import read
 from sluice.session import work_root
 
-# Share of a source's different texts above which a line is boilerplate. A source mixes many sites, so a line common on
+# Share of a source's texts above which a line is boilerplate. A source mixes many sites, so a line common on
 # some of them is rarer in the source than it is on a site.
 SOURCE_SHARE = 0.05
 
@@ -26,8 +26,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines common in their source."""
-    clean = line_dedup.drop_boilerplate(docs, F.col("source"), max_share=SOURCE_SHARE).drop("lines_dropped")
+    """All documents, without the lines common in their source.
+
+    Near duplicates are removed only later, so a group of them counts once here;
+    otherwise the lines that they share would go from all of them.
+    """
+    clean = line_dedup.drop_boilerplate(docs, F.col("source"), max_share=SOURCE_SHARE, near_copies_once=True).drop("lines_dropped")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
