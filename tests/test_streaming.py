@@ -202,6 +202,19 @@ def test_file_merges_are_atomic_and_a_repeat_is_a_no_op(spark, tmp_dir):
     assert tables.batch_ids(spark, stream_cdc.changes_path(state)) == before
 
 
+def test_folders_share_listing_tasks(spark, tmp_dir):
+    for i in range(100):
+        _write_json(os.path.join(tmp_dir, f"day={i}"), "a.json", FILE_1[:1])
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert len(files.infer_schema(spark, tmp_dir, files.JSON)) == 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+
+
 def test_streamed_quality_report_equals_the_batch_report(spark, sf001, tmp_dir):
     import compare
     from sluice.plans import eventlog
