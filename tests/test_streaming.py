@@ -202,6 +202,21 @@ def test_file_merges_are_atomic_and_a_repeat_is_a_no_op(spark, tmp_dir):
     assert tables.batch_ids(spark, stream_cdc.changes_path(state)) == before
 
 
+def test_all_files_are_merged_by_one_write(spark, tmp_dir):
+    """Made-up changes in 20 files, merged twice with a late file in between: each file is a change batch of its own."""
+    from sluice.operators import cdc
+    from sluice.streaming import cdc as stream_cdc
+
+    rows = [(i % 7, f"n{i}", None, "DELETE" if i % 11 == 0 else "TRUNCATE" if i == 30 else "UPDATE", i, f"f{i % 20:02}") for i in range(100)]
+    feed = spark.createDataFrame(rows, "userId long, name string, city string, operation string, sequenceNum long, source_file string")
+    state = os.path.join(tmp_dir, "target")
+    for part, n in ((feed.filter("source_file != 'f05'"), 19), (feed, 20), (feed, 20)):
+        assert stream_cdc.merge_files(part, users.USERS_FEED, state, "source_file") == n
+        assert len(tables.batch_ids(spark, stream_cdc.changes_path(state))) == n
+        merged = stream_cdc.read_target(spark, state, users.USERS_FEED, 1)
+        assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, cdc.scd1(part, users.USERS_FEED).collect()))
+
+
 def test_folders_share_listing_tasks(spark, tmp_dir):
     for i in range(100):
         _write_json(os.path.join(tmp_dir, f"day={i}"), "a.json", FILE_1[:1])
