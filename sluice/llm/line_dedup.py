@@ -45,7 +45,7 @@ def boilerplate(
     held = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: x.rlike(NOT_SPACE)), _key))
     rows = pages.select(host.alias("host"), F.coalesce(text, F.lit("")).alias("text"), held.alias("held"))
     if near_copies_once:
-        rows = stored(simhash.grouped(rows.withColumn("id", F.lit(0)), "id", "text").select("host", F.col("root").alias("unit"), "held", F.lit(1).alias("n")))
+        rows = stored(simhash.sql_grouped(rows.withColumn("id", F.lit(0)), "id", "text").select("host", F.col("root").alias("unit"), "held", F.lit(1).alias("n")))
         lines, units = rows.select("host", "unit", "n", F.explode("held").alias("line")).distinct(), rows.select("host", "unit", "n").distinct()
     else:
         units = stored(rows.groupBy("host", F.md5("text")).agg(F.first("held").alias("held"), F.count("*").alias("n")))

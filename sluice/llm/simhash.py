@@ -9,15 +9,15 @@ tasks traverse the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import join_light, read, stored, whole
+from .common import join_light, read, stored, whole, words
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -63,6 +63,30 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int
     return docs.withColumn("fp", fingerprints(F.col(text_col)))
 
 
+def with_sql_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The same ``fp`` from Spark's own operations, for jobs that do without Python workers.
+
+    Each shingle is a row, and 32 sums count the 64 bits, two in the halves of each. Copies of a
+    text don't change which bits most of its shingles have, so each part of the input counts its
+    own and any of the results will do.
+    """
+    digest, half = F.unhex(F.md5(F.coalesce(text_col, F.lit("")))), F.lit(2**32 - 1)
+    split = words(F.translate(text_col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
+    shingles = F.transform(starts, lambda i: F.array_join(F.slice("words", i, shingle_words), " "))
+    rows = docs.select(digest.alias("digest"), F.spark_partition_id().alias("part"), split.alias("words")).filter(F.size("words") > 0)
+    hashes = rows.select("digest", "part", F.explode(shingles).alias("shingle")).select("digest", "part", F.xxhash64("shingle").alias("h"))
+    pair = lambda b: F.shiftrightunsigned("h", b).bitwiseAND(F.lit(2**32 + 1))
+    sums = hashes.groupBy("digest", "part").agg(F.count("*").alias("n"), *[F.sum(pair(b)).alias(f"ones{b}") for b in range(32)])
+    fp = F.lit(0).cast("long")
+    for b in range(32):
+        for ones, bit in ((F.col(f"ones{b}").bitwiseAND(half), b), (F.shiftrightunsigned(f"ones{b}", 32), b + 32)):
+            fp = fp.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(2**bit if bit < 63 else -(2**63))).otherwise(F.lit(0)).cast("long"))
+    found = stored(sums.select("digest", fp.alias("fp")).groupBy("digest").agg(F.first("fp").alias("found_fp")).withColumnRenamed("digest", "found_digest"))
+    joined = join_light(docs.select("*", digest.alias("text_digest")), found, F.col("text_digest") == F.col("found_digest"), "left")
+    return joined.withColumn("fp", F.coalesce("found_fp", F.lit(0))).drop("text_digest", "found_digest", "found_fp")
+
+
 def trie_join(a: np.ndarray, b: np.ndarray, max_bits: int, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs from two sorted arrays that differ in at most ``max_bits`` bits; ``same``: of one array with itself, each pair once.
 
@@ -169,6 +193,17 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS, node_size: int = NODE_SIZE)
         )
 
 
+def sql_links(fps: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all different fingerprints within two bits of each other, from Spark's own operations.
+
+    Two fingerprints are within two bits exactly if some value is within one bit of both. All
+    around one value are in one group, so each is linked to the least of them.
+    """
+    around = F.expr("explode(concat(array(fp), transform(sequence(0, 63), b -> fp ^ shiftleft(1L, b))))")
+    least = F.min("fp").over(Window.partitionBy("around"))
+    return fps.select("fp", around.alias("around")).select(F.col("fp").alias("a"), least.alias("b")).filter("a != b")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of links ``a``, ``b``: each linked ``node`` with the least node of its component, ``root``.
 
@@ -205,9 +240,17 @@ def near_duplicates(
 
 def grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows with ``fp``, ``component_id`` and ``root``, a fingerprint that no other group has, in place of the text."""
-    rows = stored(with_fingerprint(docs, text_col, shingle_words).drop(text_col))
+    return _grouped(stored(with_fingerprint(docs, text_col, shingle_words).drop(text_col)), id_col, partial(links, max_bits=max_bits))
+
+
+def sql_grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """What ``grouped`` returns for fingerprints within two bits, from Spark's own operations."""
+    return _grouped(stored(with_sql_fingerprint(docs, text_col, shingle_words).drop(text_col)), id_col, sql_links)
+
+
+def _grouped(rows: DataFrame, id_col: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
     groups = stored(rows.groupBy("fp").agg(F.min(id_col).alias("least_id"), F.count("*").alias("same")))
-    linked = components(links(groups.select("fp"), max_bits))
+    linked = components(link(groups.select("fp")))
     linked = stored(linked.union(linked.select("root", "root").distinct()))
     names = (
         linked.join(groups, linked["node"] == groups["fp"]).groupBy("root").agg(F.min("least_id").alias("component_id"))

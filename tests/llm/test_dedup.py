@@ -148,6 +148,28 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert sorted((r["doc_id"] or -1) for r in kept.collect()) == [-1, 1, 3, 6, 8, 9]
 
 
+def test_groups_from_spark_operations_alone(spark, sf001, odd_docs):
+    """The same fingerprints and groups as with Python workers, of which the plans have none."""
+    copies = spark.createDataFrame([(10**6 + i, "a text with  COPIES\nÀ" if i < 30 else None if i < 32 else "two words") for i in range(34)], "doc_id long, text string")
+    for docs in (spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").union(copies), odd_docs.select("doc_id", "text")):
+        found = simhash.sql_grouped(docs, "doc_id", "text").select("doc_id", "fp", "component_id", "root")
+        want = simhash.grouped(docs, "doc_id", "text").select(found.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_boilerplate_needs_no_python_workers(spark, monkeypatch):
+    """Near copies count once without a Python function on the executors."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("a Python function was applied to rows")
+
+    monkeypatch.setattr(F, "pandas_udf", refuse)
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", refuse)
+    pages = [(i, "s", f"own {i}\nfooter") for i in range(5)]
+    df = spark.createDataFrame(pages, "id int, site string, text string")
+    got = line_dedup.drop_boilerplate(df, F.col("site"), near_copies_once=True).collect()
+    assert {r["text"] for r in got} == {f"own {i}" for i in range(5)}
+
+
 def test_one_row_of_each_group_stays(spark):
     """Made-up rows: an id with two texts, repeats of a kept row, and copies without an id."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
